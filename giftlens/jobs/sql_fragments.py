@@ -68,3 +68,67 @@ HISTORY_CTE = DAYS_CTE + f""", hist AS (
          p AS (PARTITION BY donor_id ORDER BY donation_date
                ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)
 )"""
+
+FEATURES_CTE = HISTORY_CTE + """, gm AS (SELECT avg(next_donation_interval) AS m FROM hist),
+cs AS (SELECT campaign_clean, sum(next_donation_interval) AS s, count(next_donation_interval) AS n,
+              median(next_donation_interval) AS med
+       FROM hist WHERE campaign_clean IS NOT NULL GROUP BY campaign_clean),
+ps AS (SELECT payment_clean, sum(next_donation_interval) AS s, count(next_donation_interval) AS n,
+              median(next_donation_interval) AS med
+       FROM hist WHERE payment_clean IS NOT NULL GROUP BY payment_clean),
+feat AS (
+  SELECT h.*,
+    CAST(h.donation_date - DATE '1970-01-01' AS INT) AS epoch_day,
+    CASE WHEN isodow(h.donation_date) <= 5 THEN 0 ELSE 1 END AS is_weekday_ohe_0,
+    CASE WHEN isodow(h.donation_date) <= 5 THEN 1 ELSE 0 END AS is_weekday_ohe_1,
+    CASE WHEN h.month_cum = 1 AND (h.next_month_diff IN (0, 1) OR h.last_month_diff IN (-11, 0, 1))
+         THEN 1 ELSE 0 END AS monthly_donation,
+    CASE WHEN cs.n >= 2 THEN (cs.s - h.next_donation_interval) / (cs.n - 1) ELSE gm.m END AS campaign_looe,
+    CASE WHEN ps.n >= 2 THEN (ps.s - h.next_donation_interval) / (ps.n - 1) ELSE gm.m END AS payment_looe,
+    CAST(cs.med AS DOUBLE) AS campaign_bte,
+    CAST(ps.med AS DOUBLE) AS payment_bte
+  FROM hist h CROSS JOIN gm
+  LEFT JOIN cs ON h.campaign_clean = cs.campaign_clean
+  LEFT JOIN ps ON h.payment_clean = ps.payment_clean
+)"""
+
+# Background with exact copies counted once and conflicting donors removed,
+# plus the derived area and gender labels.
+BACKGROUND_CTE = f"""bg_rows AS (
+  SELECT DISTINCT donor_id, gender_raw, postal_code, birth_ym, donor_type, created_at FROM donors
+), bg AS (
+  SELECT *, {first_char('postal_code')} AS city, {first_char('gender_raw')} AS gender FROM bg_rows
+  WHERE donor_id IN (SELECT donor_id FROM bg_rows GROUP BY donor_id HAVING count(*) = 1)
+)"""
+
+
+def mode_of(table: str, column: str, out: str) -> str:
+    """Per donor, the most frequent non-null value; ties to the smallest."""
+    return f"""{out} AS (
+  SELECT donor_id, v AS {out} FROM (
+    SELECT donor_id, v, row_number() OVER (PARTITION BY donor_id ORDER BY n DESC, v ASC) AS r
+    FROM (SELECT donor_id, {column} AS v, count(*) AS n FROM {table}
+          WHERE {column} IS NOT NULL GROUP BY donor_id, {column})
+  ) WHERE r = 1
+)"""
+
+
+PROFILE_CTE = FEATURES_CTE + ", " + mode_of("feat", "campaign_clean", "campaign_mode") + ", " + mode_of(
+    "feat", "payment_clean", "payment_mode"
+) + """, prof AS (
+  SELECT f.donor_id,
+    avg(freq) AS freq_mean,
+    any_value(cm.campaign_mode) AS campaign_mode,
+    any_value(pm.payment_mode) AS payment_mode,
+    CAST(median(amount) AS DOUBLE) AS amount_median, avg(amount) AS amount_mean,
+    stddev_pop(amount) AS amount_std,
+    CAST(median(epoch_day) AS DOUBLE) AS epoch_day_median, avg(epoch_day) AS epoch_day_mean,
+    stddev_pop(epoch_day) AS epoch_day_std,
+    avg(monthly_donation) AS monthly_donation_mean,
+    avg(campaign_looe) AS campaign_looe_mean, avg(payment_looe) AS payment_looe_mean,
+    avg(campaign_bte) AS campaign_bte_mean, avg(payment_bte) AS payment_bte_mean,
+    avg(is_weekday_ohe_0) AS is_weekday_ohe_0_mean, avg(is_weekday_ohe_1) AS is_weekday_ohe_1_mean
+  FROM feat f LEFT JOIN campaign_mode cm ON f.donor_id = cm.donor_id
+  LEFT JOIN payment_mode pm ON f.donor_id = pm.donor_id
+  GROUP BY f.donor_id
+)"""
