@@ -182,10 +182,12 @@ def decode_batches(batches):
                 for c in TEXT_COLUMNS:
                     rec[c] = _as_text(cells.get(c))
                 records.append(rec)
-        frame = pd.DataFrame.from_records(records, columns=[f.name for f in DECODED_SCHEMA.fields])
+        names = [f.name for f in DECODED_SCHEMA.fields]
+        frame = pd.DataFrame({n: pd.Series([r.get(n) for r in records], dtype=object) for n in names})
+        frame["file_id"] = frame["file_id"].astype("int64")
         frame["sheet_row"] = frame["sheet_row"].astype("Int32")
         frame["donor_id"] = frame["donor_id"].astype("Int64")
-        frame["amount"] = frame["amount"].astype("float64")
+        frame["amount"] = pd.to_numeric(frame["amount"], errors="coerce").astype("float64")
         yield frame
 
 
