@@ -47,23 +47,18 @@ def parse_ledger_date(c: Column | str) -> Column:
     Accepts ``Y/M/D`` of ASCII digits after stripping white space. A 2- or
     3-digit year is an ROC year; a 4-digit year is Gregorian. Impossible
     dates such as 110/02/29 give NULL rather than an error.
-
-    One pattern test validates the shape; the parts then come from a
-    single-character split and integer date arithmetic (the month's first
-    day plus ``day - 1``, after checking the day against the month's last
-    day), which is much cheaper per row than parsing text with a format.
     """
     t = strip_ws(c)
-    parts = F.split(t, "/")
-    y_txt = F.try_element_at(parts, F.lit(1))
-    year = y_txt.try_cast("int") + F.when(F.length(y_txt) <= 3, F.lit(ROC_YEAR_OFFSET)).otherwise(F.lit(0))
-    month = F.try_element_at(parts, F.lit(2)).try_cast("int")
-    day = F.try_element_at(parts, F.lit(3)).try_cast("int")
-    month_ok = (month >= 1) & (month <= 12)
-    first = F.make_date(year, F.when(month_ok, month).otherwise(F.lit(1)), F.lit(1))
-    day_ok = (day >= 1) & (day <= F.dayofmonth(F.last_day(first)))
-    shape_ok = t.rlike(_DATE_PATTERN) & month_ok & (year >= 1)
-    return F.when(shape_ok, F.when(day_ok, F.date_add(first, day - F.lit(1))))
+    y_txt = F.regexp_extract(t, _DATE_PATTERN, 1)
+    year = F.when(F.length(y_txt) <= 3, y_txt.cast("int") + F.lit(ROC_YEAR_OFFSET)).otherwise(
+        y_txt.cast("int")
+    )
+    month = F.regexp_extract(t, _DATE_PATTERN, 2).cast("int")
+    day = F.regexp_extract(t, _DATE_PATTERN, 3).cast("int")
+    iso = F.concat_ws(
+        "-", F.lpad(year.cast("string"), 4, "0"), month.cast("string"), day.cast("string")
+    )
+    return F.when(t.rlike(_DATE_PATTERN), F.try_to_date(iso, "yyyy-M-d"))
 
 
 def is_weekday(d: Column | str) -> Column:
