@@ -1,5 +1,6 @@
 """Reports read off donor-days and their history: lapsed donors, recurring
-share, retention, first-gift cohorts, top donors and gap summaries."""
+share, retention, first-gift cohorts, top donors, gap summaries, cohort
+lifetime value and campaign conversion."""
 
 from __future__ import annotations
 
@@ -7,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
+from giftlens.functions import cleaning as fx
 from giftlens.jobs.ledger import read_ledger
 from giftlens.jobs.sql_fragments import DAYS_CTE, HISTORY_CTE
 from giftlens.operators import history as H
@@ -189,3 +191,91 @@ DONOR_GAP_SUMMARY_SQL = f"""WITH {HISTORY_CTE}
 SELECT donor_id, count(*) AS gaps, min(last_donation_interval) AS min_gap, max(last_donation_interval) AS max_gap,
   avg(last_donation_interval) AS mean_gap, CAST(median(last_donation_interval) AS DOUBLE) AS median_gap
 FROM hist WHERE last_donation_interval IS NOT NULL GROUP BY donor_id"""
+
+
+def donor_ltv_by_cohort(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cumulative giving of first-gift cohorts by months since the first gift.
+
+    A cohort is the calendar month of a donor's first gift day. For each
+    cohort and month offset (0 = the first month) the report gives the
+    cohort's size, the donors who gave in that offset month, the amount of
+    their daily gifts, the running total up to that offset and the running
+    total per cohort donor, so cohorts of different sizes can be compared.
+
+    Donor-days are first reduced to one row per (donor, offset month), then
+    aggregated by (cohort, offset) with partial aggregation, so a cohort
+    holding a third of all donors costs one small buffer per partition. The
+    running total is a window over the (cohort, offset) table, whose size
+    is bounded by cohorts times months, not by donors.
+    """
+    days = donor_days(read_ledger(spark, data_dir))
+    ym = F.year("donation_date") * 12 + F.month("donation_date") - 1
+    per_donor = Window.partitionBy("donor_id")
+    months = days.select(
+        "donor_id", ym.alias("_ym"), F.min(ym).over(per_donor).alias("_cohort"), "amount"
+    ).groupBy("donor_id", "_cohort", "_ym").agg(F.sum("amount").alias("amount"))
+    cells = months.groupBy("_cohort", (F.col("_ym") - F.col("_cohort")).alias("months_since_first")).agg(
+        F.count(F.lit(1)).alias("active_donors"), F.sum("amount").alias("amount")
+    )
+    cohort = Window.partitionBy("_cohort")
+    running = cohort.orderBy("months_since_first").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    # Every donor gives in offset 0, so the offset-0 head count is the cohort size.
+    size = F.max(F.when(F.col("months_since_first") == 0, F.col("active_donors"))).over(cohort)
+    cumulative = F.sum("amount").over(running)
+    return cells.select(
+        (F.floor(F.col("_cohort") / 12)).cast("int").alias("cohort_year"),
+        (F.col("_cohort") % 12 + 1).cast("int").alias("cohort_month"),
+        F.col("months_since_first").cast("int").alias("months_since_first"),
+        size.alias("cohort_donors"),
+        "active_donors",
+        "amount",
+        cumulative.alias("cumulative_amount"),
+        (cumulative / size).alias("cumulative_per_donor"),
+    )
+
+
+DONOR_LTV_BY_COHORT_SQL = f"""WITH {DAYS_CTE},
+m AS (SELECT donor_id, year(donation_date) * 12 + month(donation_date) - 1 AS ym, amount FROM days),
+c AS (SELECT donor_id, min(ym) AS cohort FROM m GROUP BY donor_id),
+cell AS (SELECT c.cohort, m.ym - c.cohort AS k, count(DISTINCT m.donor_id) AS active_donors, sum(m.amount) AS amount
+         FROM m JOIN c USING (donor_id) GROUP BY 1, 2),
+sz AS (SELECT cohort, count(*) AS n FROM c GROUP BY cohort)
+SELECT CAST(cell.cohort // 12 AS INT) AS cohort_year, CAST(cell.cohort % 12 + 1 AS INT) AS cohort_month,
+  CAST(cell.k AS INT) AS months_since_first, sz.n AS cohort_donors, cell.active_donors, cell.amount,
+  (SELECT sum(b.amount) FROM cell b WHERE b.cohort = cell.cohort AND b.k <= cell.k) AS cumulative_amount,
+  (SELECT sum(b.amount) FROM cell b WHERE b.cohort = cell.cohort AND b.k <= cell.k) / sz.n AS cumulative_per_donor
+FROM cell JOIN sz USING (cohort)"""
+
+
+def campaign_conversion(spark: SparkSession, data_dir: str, window: int = 365) -> DataFrame:
+    """How many of a campaign's first-time donors give again within ``window`` days.
+
+    A donor is a first-time donor of the campaign (cleaned name) on their
+    first gift day; the year is that day's year. Conversion is the share of
+    those donors whose next gift day follows within ``window`` days. Gifts
+    after the ledger's end cannot be seen, so recent years read low.
+
+    One window pass over donor-days by donor keeps each donor's first row
+    with its days-to-next-gift; the aggregation by (campaign, year) is then
+    over first rows only, one per donor.
+    """
+    days = donor_days(read_ledger(spark, data_dir))
+    nxt = H.neighbour_columns()["next_donation_interval"]
+    firsts = days.select(
+        fx.campaign_clean("campaign").alias("campaign_clean"),
+        F.year("donation_date").alias("year"),
+        F.row_number().over(H.donor_order()).alias("_pos"),
+        nxt.alias("gap"),
+    ).where(F.col("_pos") == 1)
+    out = firsts.groupBy("campaign_clean", "year").agg(
+        F.count(F.lit(1)).alias("first_time_donors"),
+        F.count(F.when(F.col("gap") <= F.lit(window), F.lit(1))).alias("converted"),
+    )
+    return out.withColumn("conversion", F.col("converted") / F.col("first_time_donors"))
+
+
+CAMPAIGN_CONVERSION_SQL = f"""WITH {HISTORY_CTE}
+SELECT campaign_clean, year(donation_date) AS year, count(*) AS first_time_donors,
+  count(CASE WHEN next_donation_interval <= 365 THEN 1 END) AS converted,
+  count(CASE WHEN next_donation_interval <= 365 THEN 1 END) / count(*) AS conversion
+FROM hist WHERE curr_freq = 1 GROUP BY 1, 2"""
