@@ -259,7 +259,7 @@ def campaign_conversion(spark: SparkSession, data_dir: str, window: int = 365) -
     with its days-to-next-gift; the aggregation by (campaign, year) is then
     over first rows only, one per donor.
     """
-    days = donor_days(read_ledger(spark, data_dir))
+    days = donor_days(read_ledger(spark, data_dir), carry=("campaign",))
     nxt = H.neighbour_columns()["next_donation_interval"]
     firsts = days.select(
         fx.campaign_clean("campaign").alias("campaign_clean"),

@@ -45,6 +45,10 @@ def with_reject_reason(ledger: DataFrame, minimum: float = MIN_AMOUNT) -> DataFr
     return ledger.withColumn("reject_reason", reason)
 
 
+# Columns a donor-day takes from its first ledger line.
+FIRST_ROW_COLUMNS = ("receipt_id", "campaign", "payment")
+
+
 def surviving_gifts(ledger: DataFrame, minimum: float = MIN_AMOUNT) -> DataFrame:
     """Gifts usable for features: a donor, a valid date and an amount above ``minimum``.
 
@@ -55,16 +59,19 @@ def surviving_gifts(ledger: DataFrame, minimum: float = MIN_AMOUNT) -> DataFrame
     )
 
 
-def daily_collapse(gifts: DataFrame) -> DataFrame:
+def daily_collapse(gifts: DataFrame, carry: tuple[str, ...] = FIRST_ROW_COLUMNS) -> DataFrame:
     """One row per donor and gift date (a donor-day).
 
     ``amount`` is the median of the day's gifts (mean of the two middle
-    values for an even count), ``gifts`` their number, and ``row_id``,
-    ``receipt_id``, ``campaign`` and ``payment`` come from the day's line
-    with the smallest ``row_id``. One aggregate, combined map-side before
-    the shuffle; the exact median keeps one count per distinct amount.
+    values for an even count), ``gifts`` their number, and ``row_id`` and
+    the ``carry`` columns (by default ``receipt_id``, ``campaign`` and
+    ``payment``) come from the day's line with the smallest ``row_id``. One
+    aggregate, combined map-side before the shuffle; the exact median keeps
+    one count per distinct amount. A job that needs fewer first-line
+    columns passes a shorter ``carry``, so the others are neither read nor
+    shuffled.
     """
-    first = F.min(F.struct("row_id", "receipt_id", "campaign", "payment")).alias("_first")
+    first = F.min(F.struct("row_id", *carry)).alias("_first")
     return (
         gifts.groupBy("donor_id", "donation_date")
         .agg(
@@ -78,16 +85,14 @@ def daily_collapse(gifts: DataFrame) -> DataFrame:
             "gifts",
             "amount",
             F.col("_first.row_id").alias("row_id"),
-            F.col("_first.receipt_id").alias("receipt_id"),
-            F.col("_first.campaign").alias("campaign"),
-            F.col("_first.payment").alias("payment"),
+            *[F.col(f"_first.{c}").alias(c) for c in carry],
         )
     )
 
 
-def donor_days(ledger: DataFrame, minimum: float = MIN_AMOUNT) -> DataFrame:
+def donor_days(ledger: DataFrame, minimum: float = MIN_AMOUNT, carry: tuple[str, ...] = FIRST_ROW_COLUMNS) -> DataFrame:
     """Raw ledger to donor-days: parse, filter, collapse."""
-    return daily_collapse(surviving_gifts(ledger, minimum))
+    return daily_collapse(surviving_gifts(ledger, minimum), carry)
 
 
 GIFT_IDENTITY = ["donor_id", "receipt_id", "date_raw", "amount", "campaign", "payment", "note"]
