@@ -15,6 +15,8 @@ ROC_YEAR_OFFSET = 1911
 # A ledger date: year of 2 to 4 ASCII digits, month and day of 1 or 2, split by '/'.
 _DATE_PATTERN = r"^([0-9]{2,4})/([0-9]{1,2})/([0-9]{1,2})$"
 _ROC_PREFIX = r"^([0-9]{2,3})/"
+# Characters stripped from both ends of text fields.
+WHITE_SPACE = " \t\n\u000b\f\r"
 
 
 def _col(c: Column | str) -> Column:
@@ -22,8 +24,13 @@ def _col(c: Column | str) -> Column:
 
 
 def strip_ws(c: Column | str) -> Column:
-    """Remove leading and trailing white space (spaces, tabs, line breaks)."""
-    return F.regexp_replace(_col(c), r"^\s+|\s+$", "")
+    """Remove leading and trailing white space (spaces, tabs, line breaks).
+
+    White space is the set of a regular expression's ``\\s``: space, tab,
+    line feed, vertical tab, form feed and carriage return. A character-set
+    trim is used instead of a pattern, as it is much cheaper per row.
+    """
+    return F.btrim(_col(c), F.lit(WHITE_SPACE))
 
 
 def roc_date_text(c: Column | str) -> Column:
@@ -47,17 +54,18 @@ def parse_ledger_date(c: Column | str) -> Column:
     Accepts ``Y/M/D`` of ASCII digits after stripping white space. A 2- or
     3-digit year is an ROC year; a 4-digit year is Gregorian. Impossible
     dates such as 110/02/29 give NULL rather than an error.
+
+    One pattern test checks the shape; the three parts are then cut with
+    ``substring_index`` (a plain scan for '/') rather than pattern groups.
+    A filter on the parsed date repeats the whole expression, so keeping it
+    to one pattern test matters more than usual.
     """
     t = strip_ws(c)
-    y_txt = F.regexp_extract(t, _DATE_PATTERN, 1)
-    year = F.when(F.length(y_txt) <= 3, y_txt.cast("int") + F.lit(ROC_YEAR_OFFSET)).otherwise(
-        y_txt.cast("int")
-    )
-    month = F.regexp_extract(t, _DATE_PATTERN, 2).cast("int")
-    day = F.regexp_extract(t, _DATE_PATTERN, 3).cast("int")
-    iso = F.concat_ws(
-        "-", F.lpad(year.cast("string"), 4, "0"), month.cast("string"), day.cast("string")
-    )
+    y_txt = F.substring_index(t, "/", 1)
+    m_txt = F.substring_index(F.substring_index(t, "/", 2), "/", -1)
+    d_txt = F.substring_index(t, "/", -1)
+    year = y_txt.try_cast("int") + F.when(F.length(y_txt) <= 3, F.lit(ROC_YEAR_OFFSET)).otherwise(F.lit(0))
+    iso = F.concat_ws("-", F.lpad(year.cast("string"), 4, "0"), m_txt, d_txt)
     return F.when(t.rlike(_DATE_PATTERN), F.try_to_date(iso, "yyyy-M-d"))
 
 
