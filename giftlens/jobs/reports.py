@@ -1,6 +1,7 @@
 """Reports read off donor-days and their history: lapsed donors, recurring
 share, retention, first-gift cohorts, top donors, gap summaries, cohort
-lifetime value and campaign conversion."""
+lifetime value, campaign conversion, reactivation and payment channel
+migration."""
 
 from __future__ import annotations
 
@@ -279,3 +280,69 @@ SELECT campaign_clean, year(donation_date) AS year, count(*) AS first_time_donor
   count(CASE WHEN next_donation_interval <= 365 THEN 1 END) AS converted,
   count(CASE WHEN next_donation_interval <= 365 THEN 1 END) / count(*) AS conversion
 FROM hist WHERE curr_freq = 1 GROUP BY 1, 2"""
+
+
+def donor_reactivation(spark: SparkSession, data_dir: str, lapse: int = 365) -> DataFrame:
+    """Returns after a lapse: gift days that follow the donor's previous one by more than ``lapse`` days.
+
+    Per year of return: how many such returns there were, by how many
+    donors, the amount given on the return days and the median and mean
+    length of the lapse, to size win-back work.
+
+    One window pass over donor-days by donor gives each day's gap to the
+    previous one; the returns are then aggregated by year with partial
+    aggregation, so a busy year costs one small buffer per partition.
+    """
+    days = donor_days(read_ledger(spark, data_dir), carry=())
+    gap = H.neighbour_columns()["last_donation_interval"]
+    returns = days.select("donor_id", "donation_date", "amount", gap.alias("lapse")).where(
+        F.col("lapse") > F.lit(lapse)
+    )
+    return returns.groupBy(F.year("donation_date").alias("year")).agg(
+        F.count(F.lit(1)).alias("returns"),
+        F.countDistinct("donor_id").alias("donors"),
+        F.sum("amount").alias("return_amount"),
+        F.median("lapse").cast("double").alias("median_lapse"),
+        F.avg("lapse").alias("mean_lapse"),
+    )
+
+
+DONOR_REACTIVATION_SQL = f"""WITH {HISTORY_CTE}
+SELECT year(donation_date) AS year, count(*) AS returns, count(DISTINCT donor_id) AS donors,
+  sum(amount) AS return_amount, CAST(median(last_donation_interval) AS DOUBLE) AS median_lapse,
+  avg(last_donation_interval) AS mean_lapse
+FROM hist WHERE last_donation_interval > 365 GROUP BY 1"""
+
+
+def payment_channel_migration(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Donors counted by the payment channel of their first and of their latest gift day.
+
+    Channels are the cleaned payment values (NULL kept as its own channel).
+    Donors with a single gift day count under the same channel twice, so
+    the diagonal holds both loyal and one-time donors; ``repeat_donors``
+    counts only those with two or more gift days.
+
+    First and latest channels are per-donor aggregates (``min_by`` and
+    ``max_by`` on the gift date, unique per donor after the daily
+    collapse), so no window is needed; the final count is over channel
+    pairs, a table bounded by the number of channels squared.
+    """
+    days = donor_days(read_ledger(spark, data_dir), carry=("payment",))
+    channel = fx.payment_clean("payment")
+    per_donor = days.groupBy("donor_id").agg(
+        F.min_by(channel, "donation_date").alias("first_channel"),
+        F.max_by(channel, "donation_date").alias("latest_channel"),
+        F.count(F.lit(1)).alias("_days"),
+    )
+    return per_donor.groupBy("first_channel", "latest_channel").agg(
+        F.count(F.lit(1)).alias("donors"),
+        F.count(F.when(F.col("_days") >= 2, F.lit(1))).alias("repeat_donors"),
+    )
+
+
+PAYMENT_CHANNEL_MIGRATION_SQL = f"""WITH {HISTORY_CTE},
+pd AS (SELECT donor_id, arg_min_null(payment_clean, donation_date) AS first_channel,
+              arg_max_null(payment_clean, donation_date) AS latest_channel, count(*) AS n
+       FROM hist GROUP BY donor_id)
+SELECT first_channel, latest_channel, count(*) AS donors, count(CASE WHEN n >= 2 THEN 1 END) AS repeat_donors
+FROM pd GROUP BY 1, 2"""
