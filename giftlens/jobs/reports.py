@@ -346,3 +346,62 @@ pd AS (SELECT donor_id, arg_min_null(payment_clean, donation_date) AS first_chan
        FROM hist GROUP BY donor_id)
 SELECT first_channel, latest_channel, count(*) AS donors, count(CASE WHEN n >= 2 THEN 1 END) AS repeat_donors
 FROM pd GROUP BY 1, 2"""
+
+
+def recurring_donor_churn(spark: SparkSession, data_dir: str, months: int = 2) -> DataFrame:
+    """Per calendar month: monthly givers and how many of them then go quiet.
+
+    A monthly giver in a month is a donor flagged by the calendar rule there
+    (their first gift day of the month follows a gift day in the calendar
+    month before). Such a donor churns when their next gift day is not in
+    any of the following ``months`` calendar months, or never comes;
+    ``churned_amount`` is what the churned donors gave on their flagged day.
+    Months closer than ``months`` to the ledger's last month are left out,
+    since their follow-up is not yet observed.
+
+    The flag and the next gift's month come from one window pass over
+    donor-days by donor; the monthly aggregation runs partially per
+    partition first. The ledger's last month is taken over the month
+    table, which has one row per calendar month in the ledger.
+    """
+    days = donor_days(read_ledger(spark, data_dir), carry=())
+    d = F.col("donation_date")
+    ym = F.year(d) * 12 + F.month(d)
+    marked = days.select(
+        F.year(d).alias("year"),
+        F.month(d).alias("month"),
+        "amount",
+        H.monthly_flag_calendar().alias("flag"),
+        (F.lead(ym).over(H.donor_order()) - ym).alias("ahead"),
+    )
+    lost = (F.col("flag") == 1) & (F.col("ahead").isNull() | (F.col("ahead") > F.lit(months)))
+    per_month = marked.groupBy("year", "month").agg(
+        F.count(F.when(F.col("flag") == 1, F.lit(1))).alias("recurring_donors"),
+        F.count(F.when(lost, F.lit(1))).alias("churned"),
+        F.sum(F.when(lost, F.col("amount"))).alias("churned_amount"),
+    )
+    month_no = F.col("year") * 12 + F.col("month")
+    last_month = F.max(month_no).over(Window.partitionBy())
+    rate = F.when(F.col("recurring_donors") > 0, F.col("churned") / F.col("recurring_donors"))
+    return (
+        per_month.withColumn("_last", last_month)
+        .where(month_no + F.lit(months) <= F.col("_last"))
+        .select("year", "month", "recurring_donors", "churned", "churned_amount", rate.alias("churn_rate"))
+    )
+
+
+RECURRING_DONOR_CHURN_SQL = f"""WITH {HISTORY_CTE},
+f AS (SELECT year(donation_date) AS year, month(donation_date) AS month, amount,
+  CASE WHEN month_cum = 1 AND prev_ym = year(donation_date) * 12 + month(donation_date) - 1
+       THEN 1 ELSE 0 END AS flag,
+  year(next_donation_date) * 12 + month(next_donation_date)
+    - (year(donation_date) * 12 + month(donation_date)) AS ahead
+  FROM hist),
+m AS (SELECT year, month,
+  count(CASE WHEN flag = 1 THEN 1 END) AS recurring_donors,
+  count(CASE WHEN flag = 1 AND (ahead IS NULL OR ahead > 2) THEN 1 END) AS churned,
+  sum(CASE WHEN flag = 1 AND (ahead IS NULL OR ahead > 2) THEN amount END) AS churned_amount
+  FROM f GROUP BY year, month)
+SELECT year, month, recurring_donors, churned, churned_amount,
+  CASE WHEN recurring_donors > 0 THEN churned / recurring_donors END AS churn_rate
+FROM m WHERE year * 12 + month + 2 <= (SELECT max(year * 12 + month) FROM m)"""
