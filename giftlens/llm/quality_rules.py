@@ -102,6 +102,12 @@ def judge(documents: DataFrame, text: str | None = "text", host: str = "source",
     return judged.withColumn(into, F.col(into).withField("host_failure", host_failure).withField("kept", kept)).drop(key, rate)
 
 
+def keep_good(documents: DataFrame, text: str = "text", host: str = "source") -> DataFrame:
+    """The documents that ``judge`` keeps, columns unchanged."""
+    verdict = fresh_name(documents, "quality")
+    return judge(documents, text, host, verdict).filter(F.col(verdict)["kept"]).select(documents.columns)
+
+
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measures and verdict for every document of the corpus."""
     measured = measure(read(spark, data_dir, "documents", "doc_id", "source", "text")).drop("text")

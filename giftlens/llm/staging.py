@@ -6,6 +6,8 @@ the steps before them, and the next step plans with the table's real size.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -37,3 +39,8 @@ def fresh_name(df: DataFrame, name: str) -> str:
 def parts_for(df: DataFrame, rows_per_part: int) -> int:
     """How many groups of about ``rows_per_part`` rows hold a staged ``df``; one at least."""
     return max(1, -(-df.agg(F.count(F.lit(1))).first()[0] // rows_per_part))
+
+
+def tokenizer_file(name: str) -> str:
+    """A vocabulary file in the folder that the environment variable TOKENIZER_DIR names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], name)
