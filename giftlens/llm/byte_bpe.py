@@ -29,7 +29,10 @@ CHUNK_CHARS = 50_000
 OVERLAP_CHARS = 200
 #: A split this close to the end of a chunk may come from the cut: the longest fixed alternative has three characters.
 UNSURE_CHARS = 3
-REMEMBERED_PIECES = 400_000
+#: Pre-tokens whose ids a worker remembers, about 200 bytes each.
+REMEMBERED_PIECES = 100_000
+#: Texts whose results are held at once.
+SLICE = 500
 
 _split = regex.compile(PATTERN)
 
@@ -101,7 +104,8 @@ def _encode_short(ranks: str):
     def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         encoder = _encoder(ranks)
         for texts in batches:
-            yield _lists([encoder.encode(_split.findall(t.as_py() or "")) for t in texts])
+            for at in range(0, len(texts), SLICE):
+                yield _lists([encoder.encode(_split.findall(t.as_py() or "")) for t in texts[at : at + SLICE]])
 
     return encode
 
@@ -167,8 +171,9 @@ def decoded(ids: str, vocabulary: str | None = None) -> Column:
     def decode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         token = {rank: token for token, rank in _tokens(ranks).items()}.__getitem__
         for lists in batches:
-            rows = (x.values.to_numpy().tolist() if x.is_valid else () for x in lists)
-            yield pa.array([b"".join(map(token, ids)) for ids in rows], pa.binary())
+            for at in range(0, len(lists), SLICE):
+                rows = (x.values.to_numpy().tolist() if x.is_valid else () for x in lists[at : at + SLICE])
+                yield pa.array([b"".join(map(token, ids)) for ids in rows], pa.binary())
 
     return decode(F.col(ids))
 
