@@ -24,7 +24,7 @@ from giftlens.llm.staging import read
 
 #: Pages that the model is trained on.
 TRAINING_PAGES = 400
-STEPS = 300
+STEPS = 150
 #: Pages whose trees are handled at once.
 SLICE = 200
 
@@ -33,9 +33,11 @@ INLINE = frozenset("a abbr acronym b bdi bdo big cite code data del dfn em font
 #: Elements without content, and those whose content no reader sees as text.
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 HIDDEN = frozenset("script style template noscript title svg math iframe object select textarea button datalist audio video canvas".split())
+#: Elements that every page has, with or without their tags.
+PAGE = frozenset(("html", "head", "body"))
 #: Start tags that end an open element of the kinds given, unless one of the second kinds lies between.
 ENDS = {"li": (("li",), ("ul", "ol", "menu")), "dt": (("dt", "dd"), ("dl",)), "dd": (("dt", "dd"), ("dl",)), "tr": (("tr",), ("table",)),
-        "td": (("td", "th"), ("tr", "table")), "th": (("td", "th"), ("tr", "table")), "body": (("head",), ())}
+        "td": (("td", "th"), ("tr", "table")), "th": (("td", "th"), ("tr", "table"))}
 
 _NAME = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 _LENGTHS, _SHARES = np.array([1, 25, 80, 200]), np.array([0.01, 0.3, 0.7])
@@ -86,19 +88,21 @@ class Blocks(HTMLParser):
             self.in_link |= tag == "a"
         else:
             self.fresh = True
-            if tag in VOID:
+            if tag in VOID or tag in PAGE:
                 return
             self._end(("p",), ("table", "td", "button"))
             if tag in ENDS:
                 self._end(*ENDS[tag])
             given = dict(attrs)
             names = " ".join(given[a] or "" for a in ("id", "class", "role", "itemprop") if a in given)
-            self.open.append((tag, self._block(self.open[-1][1], (tag, names), given.get("data-label"))))
+            kind, above = (tag, names), self.open[-1][1]
+            # A bare element that opens another one of its kind adds nothing to the tree.
+            same = not names and "data-label" not in given and self.kinds[above] == kind and above == len(self.parents) - 1 and above not in self.owners[-1:]
+            self.open.append((tag, above if same else self._block(above, kind, given.get("data-label"))))
 
     def handle_startendtag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
-        if tag in VOID:
-            self.handle_starttag(tag, attrs)
-        elif tag not in HIDDEN:  # the slash means nothing in HTML
+        # The slash means nothing in HTML, but within SVG and the like it does.
+        if tag not in HIDDEN and not self.hidden:
             self.handle_starttag(tag, attrs)
 
     def handle_endtag(self, tag: str) -> None:
@@ -240,7 +244,7 @@ def train(pages: Sequence[str], steps: int = STEPS, decay: float = 1e-3) -> Mode
         chance, pairs = forest.marginals(score, values[size:].reshape(2, 2))
         gradient = np.concatenate([np.bincount(feature, (truth - chance)[node], size), (observed - pairs).ravel()]) / len(pages) - decay * values
         mean, spread = 0.9 * mean + 0.1 * gradient, 0.99 * spread + 0.01 * gradient**2
-        values = values + 0.1 * (mean / (1 - 0.9**step)) / (np.sqrt(spread / (1 - 0.99**step)) + 1e-8)
+        values = values + 0.2 * (mean / (1 - 0.9**step)) / (np.sqrt(spread / (1 - 0.99**step)) + 1e-8)
     return Model(model.features, values[:size], values[size:].reshape(2, 2))
 
 

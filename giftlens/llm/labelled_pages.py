@@ -10,7 +10,7 @@ from __future__ import annotations
 from random import Random
 
 MAIN = ("article", "main", "section", "div", 'div class="content"', 'div id="main-content"', 'div class="post-body"', 'div class="entry-content"',
-        'div class="article-text"', 'div class="story"', 'section class="page"', 'div id="main" role="main"', 'div itemprop="articleBody"',
+        'div class="article-text"', 'div class="text"', 'div class="story"', 'div id="article"', 'section class="page"', 'div id="main" role="main"', 'div itemprop="articleBody"',
         'article class="post"', 'div class="wrapper container"', 'td class="body"')
 
 #: Start tag of each part that isn't main text, by what the part holds.
@@ -64,8 +64,9 @@ def _comments(random: Random) -> str:
 
 
 def _main(random: Random) -> str:
-    parts = [random.choice(("<h1>{}</h1>", "<header><h1>{}</h1></header>", "<h2>{}</h2>", "{}")).format(_words(random, 2, 12))]
-    for _ in range(random.randint(1, 12)):
+    parts = [random.choice(("<h1>{}</h1>", "<header><h1>{}</h1></header>", "<h2>{}</h2>", "{}", "", "")).format(_words(random, 2, 12))]
+    parts += [f"<p>{_words(random, 1, 12)}</p>"] * (random.random() < 0.3 or not parts[0])
+    for _ in range(random.choice((0, 1, 2, 4, 7, 12))):
         kind = random.random()
         if kind < 0.7:
             parts.append(f"<p>{_sentences(random, 1, 8)}</p>")
