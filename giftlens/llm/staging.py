@@ -19,7 +19,7 @@ def stage(df: DataFrame, name: str) -> DataFrame:
     """Write ``df`` to a fresh folder on shared storage and read it back."""
     spark = df.sparkSession
     path = work_dir(spark, name)
-    df.write.parquet(path)
+    df.write.option("compression", "zstd").parquet(path)
     return spark.read.schema(df.schema).parquet(path)
 
 
