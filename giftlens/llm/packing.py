@@ -131,16 +131,17 @@ def best_fit(lengths: np.ndarray, capacity: int) -> tuple[np.ndarray, np.ndarray
 
 
 def _swap(lengths: np.ndarray, bins: np.ndarray, room: np.ndarray, donor: int) -> bool:
-    """One exchange that takes tokens from ``donor`` and fills another bin further; false if there is none.
+    """One exchange that takes tokens from ``donor`` and fills a fuller bin further; false if there is none.
 
-    In this order: move a document, swap one for one, give two for one, give one for two.
+    So the sum of squared fills grows each time. In this order: move a document,
+    swap one for one, give two for one, give one for two.
     """
     own = np.flatnonzero(bins == donor)
     own = own[np.argsort(-lengths[own])]
-    others = np.flatnonzero((bins != donor) & (room[bins] > 0))
-    space = room.copy()
-    space[donor] = -1
-    given = [(int(i),) for i in own] + [(int(a), int(b)) for a, b in zip(own, own[1:])]
+    space = np.where(room <= room[donor], room, 0)
+    space[donor] = 0
+    others = np.flatnonzero(space[bins] > 0)
+    given = [(int(i),) for i in own] + [(int(a), int(b)) for k in range(1, 4) for a, b in zip(own, own[k:])]
     for group in given[: len(own)]:
         fits = np.flatnonzero(space >= lengths[group[0]])
         if len(fits):
@@ -149,7 +150,7 @@ def _swap(lengths: np.ndarray, bins: np.ndarray, room: np.ndarray, donor: int) -
         gain = lengths[list(group)].sum() - lengths[others]
         good = np.flatnonzero((gain > 0) & (gain <= room[bins[others]]))
         if len(good):
-            taken = int(others[good[np.argmax(gain[good])]])
+            taken = int(others[good[np.argmin(room[bins[others[good]]] - gain[good])]])
             return _exchange(lengths, bins, room, donor, int(bins[taken]), group, (taken,))
     others = others[np.argsort(bins[others], kind="stable")]
     first, second = others[:-1], others[1:]
@@ -159,7 +160,7 @@ def _swap(lengths: np.ndarray, bins: np.ndarray, room: np.ndarray, donor: int) -
         gain = lengths[group[0]] - lengths[first] - lengths[second]
         good = np.flatnonzero((gain > 0) & (gain <= room[bins[first]]))
         if len(good):
-            at = good[np.argmax(gain[good])]
+            at = good[np.argmin(room[bins[first[good]]] - gain[good])]
             return _exchange(lengths, bins, room, donor, int(bins[first[at]]), group, (int(first[at]), int(second[at])))
     return False
 
@@ -176,20 +177,19 @@ def _exchange(lengths, bins, room, donor: int, taker: int, given: tuple[int, ...
 def pack(lengths: np.ndarray, capacity: int = SEQUENCE_TOKENS) -> np.ndarray:
     """A bin number for each length, in as few bins as best fit and exchanges reach.
 
-    The emptiest bin gives to fuller ones until it is empty; once one can't be
-    emptied, or the room left in all bins together is less than one bin, it ends.
+    Of the bins that can still give something to a fuller one, the emptiest does, until
+    none can or the room left in all bins together is less than one bin.
     """
     bins, room = best_fit(lengths, capacity)
-    used = np.ones(len(room), bool)
-    while room[used].sum() >= capacity:
-        donor = int(np.argmax(np.where(used, room, -1)))
-        room_left = np.where(used, room, 0)
-        while room_left[donor] < capacity and _swap(lengths, bins, room_left, donor):
-            pass
-        room = np.where(used, room_left, room)
-        if room[donor] < capacity:
+    stuck = np.zeros(len(room), bool)
+    while room[room < capacity].sum() >= capacity:
+        giving = np.where(stuck | (room == capacity), 0, room)
+        donor = int(np.argmax(giving))
+        if not giving[donor]:
             break
-        used[donor] = False
+        before = room.copy()
+        stuck[donor] = not _swap(lengths, bins, room, donor)
+        stuck[room != before] = False
     return bins
 
 

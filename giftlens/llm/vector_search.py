@@ -113,10 +113,10 @@ def _search(codes: Codes, neighbours: int):
     def search(queries: pa.Table, block: pa.Table) -> pa.Table:
         rows: list[tuple[np.ndarray, ...]] = []
         if len(queries) and len(block):
-            vectors, wanted = _matrix(block["vector"]), _matrix(queries["vector"]).astype(np.float64)
+            vectors, wanted = _matrix(block["vector"]), _matrix(queries["wanted"]).astype(np.float64)
             keys, numbers = block["key"].to_numpy(), block["row"].to_numpy()
             index = CodeIndex(codes.of(vectors))
-            for own, key, vector, code in zip(queries["row"].to_pylist(), queries["key"].to_pylist(), wanted, codes.of(wanted)):
+            for own, key, vector, code in zip(queries["own"].to_pylist(), queries["query_id"].to_pylist(), wanted, codes.of(wanted)):
                 radius, near = codes.radius, np.zeros(0, int)
                 while True:
                     near = index.within(code, radius)
@@ -168,9 +168,12 @@ def nearest(
     n_blocks, n_asked = _blocks(common["n"] * common["length"], BLOCK_VALUES), _blocks(common["asked"], BLOCK_QUERIES)
     dealt = lambda parts: F.pmod(F.xxhash64("row", F.lit(1)), F.lit(parts))
     every = lambda parts: F.explode(F.sequence(F.lit(0).cast("long"), F.lit(parts - 1).cast("long")))
-    asked = rows.filter("asked").select("row", "key", "vector", every(n_blocks).alias("block"), dealt(n_asked).alias("part"))
+    # Both sides come from one table, and Spark tells their columns apart by name only.
+    asked = rows.filter("asked").select(
+        F.col("row").alias("own"), F.col("key").alias("query_id"), F.col("vector").alias("wanted"),
+        every(n_blocks).alias("at_block"), dealt(n_asked).alias("at_part"))
     blocks = rows.select("row", "key", "vector", dealt(n_blocks).alias("block"), every(n_asked).alias("part"))
-    found = asked.groupBy("block", "part").cogroup(blocks.groupBy("block", "part")).applyInArrow(
+    found = asked.groupBy("at_block", "at_part").cogroup(blocks.groupBy("block", "part")).applyInArrow(
         _search(codes, neighbours), "own long, query_id long, found long, score double")
     by_distance = Window.partitionBy("own").orderBy("score", "found")
     ranked = found.withColumn("rank", F.row_number().over(by_distance)).filter(F.col("rank") <= neighbours)
