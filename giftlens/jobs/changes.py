@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from giftlens.jobs.ledger import read_background
-from giftlens.operators.changes import merge_background
+from giftlens.operators.changes import merge_background, winning_changes
 from giftlens.sources.schemas import DONOR_UPDATES_SCHEMA
 from giftlens.sources.storage import TableStore, work_dir
 from giftlens.sources.tables import read_table
@@ -15,21 +15,30 @@ def read_updates(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "donor_updates", DONOR_UPDATES_SCHEMA)
 
 
-def background_merge(spark: SparkSession, data_dir: str, table_root: str | None = None) -> DataFrame:
-    """Merge the change feed into the background and write it as a new version.
+def merge_feed(spark: SparkSession, background: DataFrame, updates: DataFrame, table_root: str) -> DataFrame:
+    """Merge ``updates`` into the background table under ``table_root`` and return it.
 
-    The merge is a pure function of the base table and the feed, so running
-    it again with the same changes writes an identical table. Donors whose
-    base rows conflict and who have no change are listed beside it.
+    The change that decided about each donor so far, deletes included, is kept beside
+    the table and competes with new ones. So feeds may come one after the other,
+    overlap or be replayed, and late changes never undo newer ones. Donors whose
+    base rows conflict and who have no change are listed in ``conflicts``.
     """
-    root = table_root or work_dir(spark, "background_merge")
-    merged, conflicts = merge_background(read_background(spark, data_dir), read_updates(spark, data_dir))
-    conflicts.write.mode("overwrite").parquet(f"{root}/conflicts")
-    store = TableStore(spark, f"{root}/table")
+    applied = TableStore(spark, f"{table_root}/applied_changes")
+    earlier = applied.read()
+    applied.write(winning_changes(updates if earlier is None else updates.select(earlier.columns).unionByName(earlier)))
+    merged, conflicts = merge_background(background, applied.read())
+    conflicts.write.mode("overwrite").parquet(f"{table_root}/conflicts")
+    store = TableStore(spark, f"{table_root}/table")
     store.write(merged)
     return store.read()
 
 
+def background_merge(spark: SparkSession, data_dir: str, table_root: str | None = None) -> DataFrame:
+    """The background with the change feed merged into it."""
+    root = table_root or work_dir(spark, "background_merge")
+    return merge_feed(spark, read_background(spark, data_dir), read_updates(spark, data_dir), root)
+
+
 BACKGROUND_MERGE_SQL = """
 WITH base AS (SELECT DISTINCT * FROM donors),
 bcount AS (SELECT donor_id, count(*) AS n FROM base GROUP BY donor_id),

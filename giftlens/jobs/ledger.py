@@ -14,6 +14,7 @@ from giftlens.jobs.sql_fragments import payment_clean as sql_payment_clean
 from giftlens.jobs.sql_fragments import strip as sql_strip
 from giftlens.operators import ledger as L
 from giftlens.sources.schemas import DONATIONS_SCHEMA, DONORS_SCHEMA
+from giftlens.sources.storage import work_dir
 from giftlens.sources.tables import read_table
 
 
@@ -115,25 +116,23 @@ WHERE amount IS NOT NULL AND NOT isnan(amount) AND amount > 10
 """
 
 
-def load_inputs(spark: SparkSession, data_dir: str) -> DataFrame:
+def load_inputs(spark: SparkSession, data_dir: str, table_root: str | None = None) -> DataFrame:
     """Every ledger line, typed, with its parsed date and reject reason.
 
     Both tables are bound to declared schemas (a missing or mistyped column
-    fails here). Use ``split_ledger`` and ``duplicate_background_ids`` for
-    the usable/rejected tables and the background key report.
+    fails here). Under ``table_root`` the lines are written once, usable and
+    rejected ones to folders of their own (``ledger/usable=true`` and
+    ``=false``), and ``repeated_background_ids`` lists donors found on more than one background row.
     """
-    read_background(spark, data_dir)
-    ledger = L.with_reject_reason(L.with_donation_date(read_ledger(spark, data_dir)))
-    return ledger.select(
+    root = table_root or work_dir(spark, "load_inputs")
+    duplicate_background_ids(read_background(spark, data_dir)).write.mode("overwrite").parquet(f"{root}/repeated_background_ids")
+    ledger = L.with_reject_reason(L.with_donation_date(read_ledger(spark, data_dir))).select(
         "row_id", "donor_id", "receipt_id", "date_raw", "donation_date", "amount", "campaign", "payment",
         "reject_reason",
     )
-
-
-def split_ledger(checked: DataFrame, usable_path: str, rejected_path: str) -> None:
-    """Write usable and rejected ledger lines to separate tables."""
-    checked.where(F.col("reject_reason").isNull()).drop("reject_reason").write.mode("overwrite").parquet(usable_path)
-    checked.where(F.col("reject_reason").isNotNull()).write.mode("overwrite").parquet(rejected_path)
+    usable = F.col("reject_reason").isNull().alias("usable")
+    ledger.select("*", usable).write.mode("overwrite").partitionBy("usable").parquet(f"{root}/ledger")
+    return spark.read.schema(ledger.schema).parquet(f"{root}/ledger").drop("usable")
 
 
 def duplicate_background_ids(background: DataFrame) -> DataFrame:
@@ -170,12 +169,19 @@ DAILY_FIRST_ROW_SQL = f"""WITH {DAYS_CTE}
 SELECT donor_id, donation_date, row_id, receipt_id, campaign, payment FROM days"""
 
 
-def ledger_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The ledger with double entries removed, keeping each gift's first line."""
-    return L.ledger_dedup(read_ledger(spark, data_dir)).select(
+def ledger_dedup(spark: SparkSession, data_dir: str, table_root: str | None = None) -> DataFrame:
+    """The ledger with double entries removed, keeping each gift's first line.
+
+    Written to ``ledger`` under ``table_root``, with ``repeats`` beside it: each removed line and the one it repeats.
+    """
+    root = table_root or work_dir(spark, "ledger_dedup")
+    ledger = read_ledger(spark, data_dir)
+    L.ledger_repeats(ledger).write.mode("overwrite").parquet(f"{root}/repeats")
+    L.ledger_dedup(ledger).select(
         "row_id", "donor_id", "receipt_id", "date_raw", "amount", "campaign", "payment", "note", "loaded_at",
         "copies",
-    )
+    ).write.mode("overwrite").parquet(f"{root}/ledger")
+    return spark.read.parquet(f"{root}/ledger")
 
 
 LEDGER_DEDUP_SQL = """

@@ -353,26 +353,27 @@ def recurring_donor_churn(spark: SparkSession, data_dir: str, months: int = 2) -
 
     A monthly giver in a month is a donor flagged by the calendar rule there
     (their first gift day of the month follows a gift day in the calendar
-    month before). Such a donor churns when their next gift day is not in
-    any of the following ``months`` calendar months, or never comes;
+    month before). Such a donor churns when they have no gift day in any of
+    the following ``months`` calendar months, more gifts in the same month aside;
     ``churned_amount`` is what the churned donors gave on their flagged day.
     Months closer than ``months`` to the ledger's last month are left out,
     since their follow-up is not yet observed.
 
-    The flag and the next gift's month come from one window pass over
-    donor-days by donor; the monthly aggregation runs partially per
+    The flag and the next month with a gift come from windows over
+    donor-days that share one shuffle by donor; the monthly aggregation runs partially per
     partition first. The ledger's last month is taken over the month
     table, which has one row per calendar month in the ledger.
     """
     days = donor_days(read_ledger(spark, data_dir), carry=())
     d = F.col("donation_date")
     ym = F.year(d) * 12 + F.month(d)
+    later_months = Window.partitionBy("donor_id").orderBy(ym).rangeBetween(1, Window.unboundedFollowing)
     marked = days.select(
         F.year(d).alias("year"),
         F.month(d).alias("month"),
         "amount",
         H.monthly_flag_calendar().alias("flag"),
-        (F.lead(ym).over(H.donor_order()) - ym).alias("ahead"),
+        (F.min(ym).over(later_months) - ym).alias("ahead"),
     )
     lost = (F.col("flag") == 1) & (F.col("ahead").isNull() | (F.col("ahead") > F.lit(months)))
     per_month = marked.groupBy("year", "month").agg(
@@ -394,7 +395,9 @@ RECURRING_DONOR_CHURN_SQL = f"""WITH {HISTORY_CTE},
 f AS (SELECT year(donation_date) AS year, month(donation_date) AS month, amount,
   CASE WHEN month_cum = 1 AND prev_ym = year(donation_date) * 12 + month(donation_date) - 1
        THEN 1 ELSE 0 END AS flag,
-  year(next_donation_date) * 12 + month(next_donation_date)
+  min(year(donation_date) * 12 + month(donation_date)) OVER (
+    PARTITION BY donor_id ORDER BY year(donation_date) * 12 + month(donation_date)
+    RANGE BETWEEN 1 FOLLOWING AND UNBOUNDED FOLLOWING)
     - (year(donation_date) * 12 + month(donation_date)) AS ahead
   FROM hist),
 m AS (SELECT year, month,

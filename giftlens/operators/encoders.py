@@ -83,29 +83,14 @@ def frequency_share(df: DataFrame, category: str, out: str) -> DataFrame:
     return joined.withColumn(out, share.cast("double")).drop("_fe_n")
 
 
-def fit_vocabulary(df: DataFrame, column: str, max_size: int = 10_000) -> list[str]:
-    """Sorted distinct non-null values of ``column`` (code-point order).
-
-    The vocabulary is gathered by a distributed ``distinct`` and only the
-    values travel to the driver; more than ``max_size`` values is an error,
-    since one-hot columns over them would not be usable.
-    """
-    values = df.where(F.col(column).isNotNull()).select(column).distinct().limit(max_size + 1)
-    vocab = [r[0] for r in values.collect()]
-    if len(vocab) > max_size:
-        raise ValueError(f"{column}: more than {max_size} distinct values for one-hot encoding")
-    return sorted(vocab, key=lambda v: v.encode("utf-8"))
-
-
-def one_hot_map(column: str | Column, vocabulary: list[str]) -> Column:
-    """A ``map<string,int>`` with one entry per vocabulary value.
+def with_one_hot(df: DataFrame, column: str, out: str) -> DataFrame:
+    """``df`` with ``out``, a ``map<string,int>`` with an entry for every value that ``column`` has in any row.
 
     1 for the row's own value, 0 for the others; a NULL value gives all
-    zeros. Keys are the values exactly, so names never collide.
+    zeros. Keys are the values exactly, sorted, so names never collide. The
+    values are gathered on the cluster, by a scalar subquery; ``df`` is best a stored table, as it is read twice.
     """
-    c = F.col(column) if isinstance(column, str) else column
-    if not vocabulary:
-        return F.create_map().cast("map<string,int>")
-    keys = F.array(*[F.lit(v) for v in vocabulary])
-    flags = F.array(*[F.coalesce((c == F.lit(v)).cast("int"), F.lit(0)) for v in vocabulary])
-    return F.map_from_arrays(keys, flags)
+    values = F.col(f"_{column}_values")
+    every = df.agg(F.array_sort(F.collect_set(column))).scalar()
+    flags = F.transform(values, lambda v: F.coalesce((v == F.col(column)).cast("int"), F.lit(0)))
+    return df.withColumn(f"_{column}_values", every).withColumn(out, F.map_from_arrays(values, flags)).drop(f"_{column}_values")

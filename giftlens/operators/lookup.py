@@ -2,29 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-# Largest lookup, in rows, that is shipped whole to every executor.
-BROADCAST_MAX_ROWS = 200_000
 
+def attach_lookup(df: DataFrame, lookup: DataFrame, key: str, how: str = "left") -> DataFrame:
+    """Join a per-category ``lookup`` onto ``df`` by ``key``. A NULL key matches nothing.
 
-def attach_lookup(
-    df: DataFrame,
-    lookup: DataFrame,
-    key: str,
-    how: str = "left",
-    max_broadcast_rows: int = BROADCAST_MAX_ROWS,
-) -> DataFrame:
-    """Left-join a per-category ``lookup`` onto ``df`` by ``key``.
-
-    The lookup is an aggregate over the large table; it is materialised once
-    and counted, then broadcast only when its row count is within
-    ``max_broadcast_rows``. Larger lookups fall back to a shuffle join, where
-    adaptive execution splits any hot category. A NULL key matches nothing.
+    Spark broadcasts the lookup if its measured size allows, else it
+    shuffles, and adaptive execution splits any hot category.
     """
-    lookup = lookup.persist(StorageLevel.MEMORY_AND_DISK)
-    n = lookup.count()
-    side = F.broadcast(lookup) if n <= max_broadcast_rows else lookup
-    return df.join(side, on=key, how=how)
+    return df.join(lookup, on=key, how=how)

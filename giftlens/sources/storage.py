@@ -20,12 +20,17 @@ def _hadoop_path(spark: SparkSession, path: str):
     return p, p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
 
 
+def is_local(path: str) -> bool:
+    """Whether ``path`` names a folder on the machine's own disk."""
+    return path.startswith(("file:", "/"))
+
+
 def shared_root(spark: SparkSession) -> str:
     """The cluster's shared folder for intermediate data.
 
     Taken from ``spark.checkpoint.dir`` (or the context's checkpoint folder);
-    when neither is set, the SQL warehouse folder, which is shared storage
-    by definition on a cluster.
+    when neither is set, the SQL warehouse folder. On a cluster that one must
+    not be a local folder, as every executor would write to a disk of its own.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
@@ -33,6 +38,8 @@ def shared_root(spark: SparkSession) -> str:
         root = jdir.get() if jdir.isDefined() else None
     if not root:
         root = spark.conf.get("spark.sql.warehouse.dir")
+        if is_local(root) and not spark.sparkContext.master.startswith("local"):
+            raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
     return root.rstrip("/")
 
 
@@ -47,13 +54,19 @@ def path_exists(spark: SparkSession, path: str) -> bool:
 
 
 def write_marker(spark: SparkSession, path: str, text: str = "") -> None:
-    """Create a small file; fails if it already exists."""
+    """Create a small file; fails if it already exists.
+
+    It is filled under another name first, so nobody ever reads it half written.
+    """
     p, fs = _hadoop_path(spark, path)
-    out = fs.create(p, False)
+    draft, _ = _hadoop_path(spark, f"{path.rpartition('/')[0]}/.{uuid.uuid4().hex}")
+    out = fs.create(draft, False)
     try:
         out.write(bytearray(text.encode("utf-8")))
     finally:
         out.close()
+    if fs.exists(p) or not fs.rename(draft, p):
+        raise FileExistsError(path)
 
 
 def read_marker(spark: SparkSession, path: str) -> str:
@@ -82,7 +95,8 @@ class TableStore:
     ``write`` adds version n+1 and commits it with a marker holding a
     caller-chosen tag (for example a stream batch id). ``read`` returns the
     newest committed version. Partial versions left by a stopped job carry no
-    marker, are never read, and are overwritten by the next attempt.
+    marker and are never read. Each attempt writes to a folder of its own,
+    which the marker names, so two writers can't mix their files.
     """
 
     def __init__(self, spark: SparkSession, root: str):
@@ -100,29 +114,32 @@ class TableStore:
         v = self.versions()
         return v[-1] if v else None
 
-    def version_path(self, version: int) -> str:
-        return f"{self.root}/v{version:06d}"
+    def _marker(self, version: int) -> tuple[str, str]:
+        """The folder and the tag of a committed version."""
+        folder, _, tag = read_marker(self.spark, f"{self._commits}/{version:06d}").partition(" ")
+        return f"{self.root}/{folder}", tag
 
     def tag(self, version: int | None = None) -> str | None:
         """The tag recorded with a committed version (the newest by default)."""
         version = self.current_version() if version is None else version
         if version is None:
             return None
-        return read_marker(self.spark, f"{self._commits}/{version:06d}")
+        return self._marker(version)[1]
 
     def read(self) -> DataFrame | None:
         v = self.current_version()
         if v is None:
             return None
-        return self.spark.read.parquet(self.version_path(v))
+        return self.spark.read.parquet(self._marker(v)[0])
 
     def write(self, df: DataFrame, tag: str = "", partition_by: list[str] | None = None) -> int:
         """Write ``df`` as the next version and commit it; returns the version."""
         current = self.current_version()
         version = 1 if current is None else current + 1
-        writer = df.write.mode("overwrite")
+        folder = f"v{version:06d}-{uuid.uuid4().hex[:12]}"
+        writer = df.write
         if partition_by:
             writer = writer.partitionBy(*partition_by)
-        writer.parquet(self.version_path(version))
-        write_marker(self.spark, f"{self._commits}/{version:06d}", tag)
+        writer.parquet(f"{self.root}/{folder}")
+        write_marker(self.spark, f"{self._commits}/{version:06d}", f"{folder} {tag}")
         return version

@@ -3,7 +3,7 @@
 The rows are made up for the test: a standing order that pauses three
 months, one that skips exactly two, one that stops, one across a year
 boundary, a gift under the amount threshold, a missing amount and
-flagged months too close to the ledger's end to judge.
+flagged months too close to the ledger's end to judge, and a last month with two gifts.
 """
 
 import datetime as dt
@@ -30,6 +30,9 @@ LEDGER = [
     (15, 6, "R15", "111/01/01", 5.0),
     (16, 6, "R16", "111/02/01", 50.0),
     (17, 7, "R17", "111/03/01", None),
+    (18, 8, "R18", "111/05/02", 30.0),
+    (19, 8, "R19", "111/06/02", 31.0),
+    (20, 8, "R20", "111/06/20", 32.0),
 ]
 
 # (year, month): (recurring donors, churned, churned amount, churn rate)
@@ -40,7 +43,7 @@ EXPECTED = {
     (2022, 3): (1, 1, 300.0, 1.0),
     (2022, 4): (0, 0, None, None),
     (2022, 5): (1, 0, None, 0.0),
-    (2022, 6): (0, 0, None, None),
+    (2022, 6): (1, 1, 31.0, 1.0),
     (2022, 7): (0, 0, None, None),
     (2022, 8): (0, 0, None, None),
     (2022, 9): (1, 1, 90.0, 1.0),
