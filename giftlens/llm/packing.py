@@ -29,7 +29,9 @@ SEQUENCE_TOKENS = 4096
 END_OF_TEXT = 1
 BLOCK_PIECES = 40_000
 #: Words whose ids a worker remembers, about 150 bytes each.
-REMEMBERED_WORDS = 400_000
+REMEMBERED_WORDS = 200_000
+#: Texts whose pieces are held at once.
+SLICE = 500
 
 _WORDWISE = ["NFC", "Replace", "Lowercase"]
 
@@ -95,14 +97,15 @@ def _pieces(definition: str, with_ids: bool):
         fields = [("piece", pa.int32()), ("start", pa.int64()), ("length", pa.int64()), ("ids_crc32", pa.int64())]
         kind = pa.list_(pa.struct([("ids", pa.list_(pa.int32())), *fields] if with_ids else fields))
         end, step = END_OF_TEXT.to_bytes(4, "little"), 4 * SEQUENCE_TOKENS
-        for texts in batches:
-            rows = []
-            for text in texts:
-                ids = encoder.encode(text.as_py() or "") + end
-                cut = [ids[at : at + step] for at in range(0, len(ids), step)]
-                rows.append([{"piece": i, "start": i * SEQUENCE_TOKENS, "length": len(x) // 4, "ids_crc32": zlib.crc32(x)}
-                             | ({"ids": np.frombuffer(x, "<i4")} if with_ids else {}) for i, x in enumerate(cut)])
-            yield pa.array(rows, kind)
+        for batch in batches:
+            for first in range(0, len(batch), SLICE):
+                rows = []
+                for text in batch[first : first + SLICE]:
+                    ids = encoder.encode(text.as_py() or "") + end
+                    cut = [ids[at : at + step] for at in range(0, len(ids), step)]
+                    rows.append([{"piece": i, "start": i * SEQUENCE_TOKENS, "length": len(x) // 4, "ids_crc32": zlib.crc32(x)}
+                                 | ({"ids": np.frombuffer(x, "<i4")} if with_ids else {}) for i, x in enumerate(cut)])
+                yield pa.array(rows, kind)
 
     return pieces
 
