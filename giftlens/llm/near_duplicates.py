@@ -115,14 +115,23 @@ def near_duplicate_groups(
 
 
 def keep_first(documents: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
-    """``documents`` without near duplicates: of each group, the one with the smallest key stays.
+    """``documents`` without near duplicates: exactly one row of each group stays.
 
-    Rows without a key, or that repeat one, are told apart by nothing and stay with it.
+    It is the one with the smallest key, and the first of those that share it. Rows without
+    a key belong to groups like all others, and stay only where no row of the group has one.
     """
-    groups = near_duplicate_groups(documents, key, text)
-    copies = fresh_name(documents, "copy_of")
-    later = groups.filter(F.col(key) != F.col("component_id")).select(F.col(key).alias(copies)).distinct()
-    return documents.join(later, F.col(key) == F.col(copies), "left_anti")
+    row, fp = fresh_name(documents, "row"), fresh_name(documents, "fp")
+    numbered = documents.withColumn(row, F.monotonically_increasing_id())
+    marked = stage(numbered.withColumn(fp, _fingerprints(SHINGLE_WORDS)(F.col(text))), "numbered-documents")
+    order = F.struct(F.col(key).isNull().alias("unnamed"), F.col(key).alias("key"), F.col(row).alias("row"))
+    values = stage(marked.groupBy(F.col(fp).alias("fp")).agg(F.min(row).alias("rep"), F.min(order).alias("first")), "distinct-fingerprints")
+    components = connected_components(near_pairs(values, MAX_BITS))
+    firsts = values.join(components, values["rep"] == components["node"], "left").groupBy(
+        F.coalesce("component", "rep").alias("group")).agg(F.min("first").alias("first")).select(F.col("first.row").alias("kept"))
+    # Far fewer rows go than stay, so the texts are joined with those that go.
+    later = marked.select(F.col(row).alias("later")).join(firsts, F.col("later") == F.col("kept"), "left_anti")
+    copies = fresh_name(marked, "copy_of")
+    return marked.join(later.select(F.col("later").alias(copies)), F.col(row) == F.col(copies), "left_anti").drop(row, fp)
 
 
 def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:

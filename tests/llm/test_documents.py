@@ -97,10 +97,19 @@ def test_first_of_each_group_stays(spark, documents, nothing):
     assert kept.columns == [*documents.columns, "copy_of"] and 0 in ids and not ids & {1, 3, 5, 6}
     assert near_duplicates.keep_first(nothing).count() == 0
     unnamed = spark.createDataFrame([(None, "a b c", "en", "s", 0)] * 2 + [(7, "a b c", "en", "s", 0)] * 2, SCHEMA)
-    assert near_duplicates.keep_first(unnamed).count() == 4
+    assert [r.doc_id for r in near_duplicates.keep_first(unnamed).collect()] == [7]
     assert {r.component_id for r in near_duplicates.near_duplicate_groups(unnamed).collect()} == {7}
 
 
+def test_rows_are_told_apart_where_keys_are_not(spark):
+    rng = random.Random(8)
+    a, b, c, d = (words(rng, 60) for _ in range(4))
+    rows = [(1, a), (2, a.upper()), (2, b), (None, b), (None, c), (None, c), (3, d), (3, d)]
+    documents = spark.createDataFrame([(i, t, "en", "s", 0) for i, t in rows], SCHEMA).repartition(3)
+    kept = near_duplicates.keep_first(documents).collect()
+    assert Counter((r.doc_id, r.text) for r in kept) == Counter([(1, a), (2, b), (None, c), (3, d)])
+
+
 def plain_measures(text):
     found = [w.decode() for w in split(text)]
     windows = [tuple(found[i : i + 3]) for i in range(len(found) - 2)]
