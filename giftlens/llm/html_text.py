@@ -29,10 +29,19 @@ STEPS = 150
 SLICE = 200
 
 #: Elements that are part of a line and no block of their own.
-INLINE = frozenset("a abbr acronym b bdi bdo big cite code data del dfn em font i ins kbd mark q rp rt ruby s samp small span strike strong sub sup time tt u var wbr".split())
-#: Elements without content, and those whose content no reader sees as text.
+INLINE = frozenset("a abbr acronym b bdi bdo big cite code data del dfn em font i ins kbd mark q rp rt ruby s samp small span strike strong sub sup time tt u var wbr "
+                   "math annotation-xml maction menclose merror mfenced mfrac mglyph mi mmultiscripts mn mo mover mpadded mphantom mprescripts mroot mrow ms mspace "
+                   "msqrt mstyle msub msubsup msup mtable mtext munder munderover none semantics".split())
+#: Elements of a line that part words: line breaks, cells of a matrix, and the source text of a formula.
+BREAKS = frozenset("br mtr mlabeledtr mtd annotation".split())
+#: Elements without content, and those whose content is never text.
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
-HIDDEN = frozenset("script style template noscript title svg math iframe object select textarea button datalist audio video canvas".split())
+HIDDEN = frozenset("script style template title".split())
+#: Controls, drawings and players. What their own end tag closes is no text of the page; left open, they may have swallowed some.
+ASIDE = frozenset("noscript svg iframe object select textarea button datalist audio video canvas".split())
+#: Blocks that text is written in. None of them is part of a drawing.
+FLOW = frozenset("address article aside blockquote center dd details dialog div dl dt fieldset figcaption figure footer form h1 h2 h3 h4 h5 h6 header hr li main menu "
+                 "nav ol p pre section table ul".split())
 #: Elements that every page has, with or without their tags.
 PAGE = frozenset(("html", "head", "body"))
 #: Start tags that end an open element of the kinds given, unless one of the second kinds lies between.
@@ -54,6 +63,8 @@ class Blocks(HTMLParser):
         self.linked: list[int] = []
         self.open: list[tuple[str, int]] = [("#page", 0)]
         self.hidden, self.in_link, self.fresh = "", False, True
+        #: For each open element of ``ASIDE``, its place in ``open`` and what the page had before it.
+        self.asides: list[tuple[int, int, int, int, int, bool, bool]] = []
         self.depth = 0
         self.feed(page)
         self.close()
@@ -72,17 +83,42 @@ class Blocks(HTMLParser):
     def _end(self, tags: Sequence[str], unless: Sequence[str] = ()) -> None:
         for i in range(len(self.open) - 1, 0, -1):
             if self.open[i][0] in tags:
+                while self.asides and self.asides[-1][0] >= i:
+                    self._end_aside(self.asides[-1][0] == i)
                 del self.open[i:]
                 return
             if self.open[i][0] in unless:
                 return
 
+    def _start_aside(self, tag: str) -> None:
+        written, linked = (len(self.runs[-1]), self.linked[-1]) if self.runs else (0, 0)
+        self.asides.append((len(self.open), len(self.parents), len(self.runs), written, linked, self.fresh, self.in_link))
+        self.open.append((tag, self.open[-1][1]))
+
+    def _end_aside(self, closed: bool) -> None:
+        """Forget what the innermost aside holds, unless it was left open and blocks of text follow in it."""
+        _, blocks, runs, written, linked, fresh, in_link = self.asides.pop()
+        if not closed and any(tag in FLOW for tag, _ in self.kinds[blocks:]):
+            return
+        del self.parents[blocks:], self.kinds[blocks:], self.labels[blocks:], self.runs[runs:], self.owners[runs:], self.linked[runs:]
+        if runs:
+            del self.runs[-1][written:]
+            self.linked[-1] = linked
+        self.fresh, self.in_link = fresh, in_link
+
+    def _in_drawing(self) -> bool:
+        """Whether the innermost aside is a drawing, outside of any page content embedded in it."""
+        at = self.asides[-1][0] if self.asides else 0
+        return self.open[at][0] == "svg" and all(tag != "foreignobject" for tag, _ in self.open[at:])
+
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if self.hidden:
             self.depth += tag == self.hidden
         elif tag in HIDDEN:
             self.hidden, self.depth = tag, 1
-        elif tag == "br":
+        elif tag in ASIDE:
+            self._start_aside(tag)
+        elif tag in BREAKS:
             self.handle_data("\n")
         elif tag in INLINE:
             self.in_link |= tag == "a"
@@ -90,9 +126,12 @@ class Blocks(HTMLParser):
             self.fresh = True
             if tag in VOID or tag in PAGE:
                 return
-            self._end(("p",), ("table", "td", "button"))
+            if tag in FLOW and self._in_drawing():
+                self._end(("svg",))
+            self._end(("p",), ("table", "td", *ASIDE))
             if tag in ENDS:
-                self._end(*ENDS[tag])
+                ended, unless = ENDS[tag]
+                self._end(ended, (*unless, *ASIDE))
             given = dict(attrs)
             names = " ".join(given[a] or "" for a in ("id", "class", "role", "itemprop") if a in given)
             kind, above = (tag, names), self.open[-1][1]
@@ -102,7 +141,7 @@ class Blocks(HTMLParser):
 
     def handle_startendtag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         # The slash means nothing in HTML, but within SVG and the like it does.
-        if tag not in HIDDEN and not self.hidden:
+        if tag not in HIDDEN and tag not in ASIDE and not self.hidden and not self._in_drawing():
             self.handle_starttag(tag, attrs)
 
     def handle_endtag(self, tag: str) -> None:
@@ -112,6 +151,10 @@ class Blocks(HTMLParser):
                 self.hidden = ""
         elif tag == "a":
             self.in_link = False
+        elif tag in ASIDE:
+            self._end((tag,))
+        elif tag in BREAKS:
+            self.handle_data("\n")
         elif tag not in INLINE:
             self.fresh = True
             self._end((tag,))

@@ -123,6 +123,23 @@ def test_page_text_of_single_pages(spark):
     assert html_text.extract_text(pages.limit(0)).count() == 0
 
 
+@pytest.mark.parametrize("opened", [
+    "<div><button>Menu</div>", "<div><svg><path d='M0'>Icon</div>", "<svg><path d='M0'><text>Icon</text>", "<canvas>", "<div><canvas></div>", "<video src='v'>",
+    "<div><select><option>One<option>Two</div>", "<div><button><div>Menu</div></button></div>", "<svg><foreignObject><div>Icon</div></foreignObject></svg>",
+    "<video><p>No player</p></video>", "<svg/><canvas/>"])
+def test_page_text_after_controls_and_drawings(opened):
+    body = "The harbour was quiet that morning, and nobody had yet seen the two boats that lay behind the pier. " * 3
+    page = f"<html><body>{opened}<article><h1>Two boats</h1><p>{body}</p><p>They left <svg><title>x</title><g>y</g></svg>at noon.</p></article></body></html>"
+    assert html_text.default_model().texts([page]) == [" ".join(f"Two boats {body} They left at noon.".split())]
+
+
+def test_formulas_are_text():
+    body = "Energy and mass are the same thing, as a short formula says that everybody has seen somewhere. " * 3
+    formula = "<math><mi>E</mi><mo>=</mo><mi>m</mi><msup><mi>c</mi><mn>2</mn></msup></math>"
+    page = f"<article><p>{body}</p><p>It reads {formula} and is known to all who went to school.</p></article>"
+    assert "It reads E=mc2 and is known" in html_text.default_model().texts([page])[0]
+
+
 def test_addresses_by_rule_and_by_terms(spark):
     cases = {
         None: ("", "", None, "allow"), "no scheme/casino": ("", "", None, "allow"),
