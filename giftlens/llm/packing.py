@@ -11,7 +11,6 @@ the lengths allow it, so the loss stays the same share of a corpus of any size.
 from __future__ import annotations
 
 import json
-import unicodedata
 import zlib
 from collections.abc import Iterator
 from functools import cache
@@ -72,7 +71,9 @@ class WordEncoder:
         if self.special.search(text):
             ids = np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
         else:
-            ids = b"".join(map(self._part, self.pieces.findall(unicodedata.normalize("NFC", text).lower())))
+            # Python lower-cases some letters by their place in a word; the tokenizer never does.
+            plain = text.lower() if text.isascii() else self.tokenizer.normalizer.normalize_str(text)
+            ids = b"".join(map(self._part, self.pieces.findall(plain)))
         if len(self.words) < REMEMBERED_WORDS:
             self.words[word] = ids
         return ids

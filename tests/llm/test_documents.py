@@ -25,7 +25,8 @@ def texts():
     long = words(rng, 300)
     passage = words(rng, 30)
     out = [long, long, long + " end", long.upper(), None, "", " \n\t", "one", "one two", "a b c\na b c\na b c\n\nx #$ <b>",
-           words(rng, 20_000), passage + " " + words(rng, 50), words(rng, 40) + "\n" + passage, passage, "é è\u00a0ê ü\x0bß\x1cx " * 20, "same " * 80]
+           words(rng, 20_000), passage + " " + words(rng, 50), words(rng, 40) + "\n" + passage, passage, "é è\u00a0ê ü\x0bß\x1cx " * 20, "same " * 80,
+           "ΟΔΟΣ ΤΗΣ ΠΟΛΗΣ, Σ ΣΑΣ. İSTANBUL"]
     return out + [words(rng, rng.randrange(1, 120)) for _ in range(40)]
 
 
