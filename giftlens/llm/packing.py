@@ -134,38 +134,57 @@ def best_fit(lengths: np.ndarray, capacity: int) -> tuple[np.ndarray, np.ndarray
     return bins, np.array(room, np.int64)
 
 
+def _match(given: np.ndarray, taken: np.ndarray, room: np.ndarray) -> tuple[int, int] | None:
+    """Of sorted lengths ``given`` and of lengths ``taken`` from bins with ``room``, the two whose exchange leaves least room."""
+    at = np.searchsorted(given, taken + room, side="right") - 1
+    gain = np.where(at >= 0, given[at] - taken, 0)
+    good = np.flatnonzero(gain > 0)
+    if not len(good):
+        return None
+    best = good[np.argmin(room[good] - gain[good])]
+    return int(at[best]), int(best)
+
+
 def _swap(lengths: np.ndarray, bins: np.ndarray, room: np.ndarray, donor: int) -> bool:
     """One exchange that takes tokens from ``donor`` and fills a fuller bin further; false if there is none.
 
     So the sum of squared fills grows each time. In this order: move a document,
-    swap one for one, give two for one, give one for two.
+    swap one for one, give two for one, give one for two. All pairs are tried;
+    of documents of one length in a bin, two stand for all.
     """
     own = np.flatnonzero(bins == donor)
-    own = own[np.argsort(-lengths[own])]
+    own = own[np.argsort(lengths[own], kind="stable")]
     space = np.where(room <= room[donor], room, 0)
     space[donor] = 0
-    others = np.flatnonzero(space[bins] > 0)
-    given = [(int(i),) for i in own] + [(int(a), int(b)) for k in range(1, 4) for a, b in zip(own, own[k:])]
-    for group in given[: len(own)]:
-        fits = np.flatnonzero(space >= lengths[group[0]])
+    for i in own[::-1]:
+        fits = np.flatnonzero(space >= lengths[i])
         if len(fits):
-            return _exchange(lengths, bins, room, donor, int(fits[np.argmin(space[fits])]), group, ())
-    for group in given:
-        gain = lengths[list(group)].sum() - lengths[others]
-        good = np.flatnonzero((gain > 0) & (gain <= room[bins[others]]))
-        if len(good):
-            taken = int(others[good[np.argmin(room[bins[others[good]]] - gain[good])]])
-            return _exchange(lengths, bins, room, donor, int(bins[taken]), group, (taken,))
-    others = others[np.argsort(bins[others], kind="stable")]
-    first, second = others[:-1], others[1:]
-    together = bins[first] == bins[second]
-    first, second = first[together], second[together]
-    for group in given[: len(own)]:
-        gain = lengths[group[0]] - lengths[first] - lengths[second]
-        good = np.flatnonzero((gain > 0) & (gain <= room[bins[first]]))
-        if len(good):
-            at = good[np.argmin(room[bins[first[good]]] - gain[good])]
-            return _exchange(lengths, bins, room, donor, int(bins[first[at]]), group, (int(first[at]), int(second[at])))
+            return _exchange(lengths, bins, room, donor, int(fits[np.argmin(space[fits])]), (int(i),), ())
+    others = np.flatnonzero(space[bins] > 0)
+    if found := _match(lengths[own], lengths[others], room[bins[others]]):
+        taken = int(others[found[1]])
+        return _exchange(lengths, bins, room, donor, int(bins[taken]), (int(own[found[0]]),), (taken,))
+    few = own[np.r_[[True] * min(2, len(own)), lengths[own[2:]] != lengths[own[:-2]]]]
+    first, second = np.triu_indices(len(few), 1)
+    together = lengths[few[first]] + lengths[few[second]]
+    order = np.argsort(together, kind="stable")
+    if len(order) and (found := _match(together[order], lengths[others], room[bins[others]])):
+        pair, taken = order[found[0]], int(others[found[1]])
+        return _exchange(lengths, bins, room, donor, int(bins[taken]), (int(few[first[pair]]), int(few[second[pair]])), (taken,))
+    others = others[np.lexsort((lengths[others], bins[others]))]
+    if len(others) > 2:
+        same = (lengths[others[2:]] == lengths[others[:-2]]) & (bins[others[2:]] == bins[others[:-2]])
+        others = others[np.r_[True, True, ~same]]
+    # Pairs by their distance in the order of length, so that only one such row of them is held at a time.
+    first = np.arange(len(others))
+    for apart in range(1, len(others)):
+        first = first[first + apart < len(others)]
+        first = first[bins[others[first]] == bins[others[first + apart]]]
+        if not len(first):
+            break
+        one, two = others[first], others[first + apart]
+        if found := _match(lengths[own], lengths[one] + lengths[two], room[bins[one]]):
+            return _exchange(lengths, bins, room, donor, int(bins[one[found[1]]]), (int(own[found[0]]),), (int(one[found[1]]), int(two[found[1]])))
     return False
 
 
@@ -185,15 +204,18 @@ def pack(lengths: np.ndarray, capacity: int = SEQUENCE_TOKENS) -> np.ndarray:
     none can or the room left in all bins together is less than one bin.
     """
     bins, room = best_fit(lengths, capacity)
-    stuck = np.zeros(len(room), bool)
+    stuck, changed = np.zeros(len(room), bool), False
     while room[room < capacity].sum() >= capacity:
         giving = np.where(stuck | (room == capacity), 0, room)
         donor = int(np.argmax(giving))
         if not giving[donor]:
-            break
-        before = room.copy()
+            if not changed:
+                break
+            # Bins that had nothing to give may have by now, as others changed.
+            stuck[:], changed = False, False
+            continue
         stuck[donor] = not _swap(lengths, bins, room, donor)
-        stuck[room != before] = False
+        changed |= not stuck[donor]
     return bins
 
 

@@ -4,6 +4,7 @@ import hashlib
 import random
 import zlib
 from collections import Counter
+from itertools import combinations
 
 import pytest
 import xxhash
@@ -198,6 +199,24 @@ def test_exchanges_save_bins_that_best_fit_leaves():
     assert saved > 0
 
 
+def test_no_exchange_is_left_when_packing_ends():
+    import numpy as np
+
+    for seed in range(12):
+        lengths = np.random.default_rng(seed).integers(20, 45, 60)
+        bins = packing.pack(lengths, 100)
+        room = 100 - np.bincount(bins, lengths, bins.max() + 1).astype(int)
+        if room[room < 100].sum() < 100:
+            continue
+        held = {b: lengths[bins == b].tolist() for b in set(bins.tolist())}
+        groups = {b: ([0], own, [x + y for x, y in combinations(own, 2)]) for b, own in held.items()}
+        for donor in held:
+            for taker in held:
+                if donor != taker and 0 < room[taker] <= room[donor]:
+                    for given, taken in ((1, 0), (1, 1), (2, 1), (1, 2)):
+                        assert not any(0 < g - t <= room[taker] for g in groups[donor][given] for t in groups[taker][taken])
+
+
 def test_a_new_shard_takes_rows_only_into_itself(spark, nothing):
     keys = spark.range(20_000)
     placed = keys.select("id", sharding.shard_of(F.col("id"), [1, 1, 2]).alias("before"), sharding.shard_of(F.col("id"), [1, 1, 2, 1]).alias("after"))
