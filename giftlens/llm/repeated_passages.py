@@ -1,12 +1,11 @@
 """Removal of passages that an earlier document already has.
 
 The corpus is cut into blocks of documents with neighbouring ids, and each
-block is indexed as the sorted set of its phrases of ``PHRASE_WORDS`` words. A
-document is then parsed against every indexed block at once, as in relative
-Lempel-Ziv compression: from a word where some earlier document has the
-phrase that starts there, the factor runs on greedily for as long as the phrases that
-start inside it are known too; other words are literals. As phrases are looked
-up at every word, one that lies across the border of two factors is found as well.
+block is indexed as the sorted set of hashes of its phrases of ``PHRASE_WORDS``
+words. The phrase that starts at each word of a document is then looked up among
+those of earlier documents, and known phrases that overlap or touch are merged
+into one stretch. Phrases count as equal when their hashes are; their words are
+not compared.
 
 Only 64-bit phrase hashes travel between blocks, exchanged by slices of their
 range, so a passage that half of the corpus repeats costs each slice one entry
