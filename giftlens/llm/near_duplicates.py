@@ -128,10 +128,10 @@ def keep_first(documents: DataFrame, key: str = "doc_id", text: str = "text") ->
     components = connected_components(near_pairs(values, MAX_BITS))
     firsts = values.join(components, values["rep"] == components["node"], "left").groupBy(
         F.coalesce("component", "rep").alias("group")).agg(F.min("first").alias("first")).select(F.col("first.row").alias("kept"))
-    # Far fewer rows go than stay, so the texts are joined with those that go.
-    later = marked.select(F.col(row).alias("later")).join(firsts, F.col("later") == F.col("kept"), "left_anti")
+    # Far fewer rows go than stay, so the texts are joined with those that go; stored first, so that Spark knows how few they are.
     copies = fresh_name(marked, "copy_of")
-    return marked.join(later.select(F.col("later").alias(copies)), F.col(row) == F.col(copies), "left_anti").drop(row, fp)
+    later = marked.select(F.col(row).alias(copies)).join(firsts, F.col(copies) == F.col("kept"), "left_anti")
+    return marked.join(stage(later, "rows-that-go"), F.col(row) == F.col(copies), "left_anti").drop(row, fp)
 
 
 def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:

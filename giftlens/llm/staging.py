@@ -7,18 +7,50 @@ the steps before them, and the next step plans with the table's real size.
 from __future__ import annotations
 
 import os
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from giftlens.sources.storage import work_dir
+from giftlens.sources.storage import remove_tree, work_dir
 from giftlens.sources.tables import table_path
 
+_noted: ContextVar[list[str] | None] = ContextVar("noted", default=None)
+
+
+class Scratch:
+    """The tables that a step of a longer job stages on its way to its result."""
+
+    def __init__(self):
+        self.paths: list[str] = []
+
+    @contextmanager
+    def step(self, docs: DataFrame) -> Iterator[None]:
+        """Remove what the steps before have staged, and note what this one stages.
+
+        Tables that ``docs``, the input of this step, still reads from stay: then the result of the step before is not written yet.
+        """
+        self.clear(docs.sparkSession, {file.split("/")[-2] for file in docs.inputFiles()})
+        token = _noted.set(self.paths)
+        try:
+            yield
+        finally:
+            _noted.reset(token)
+
+    def clear(self, spark: SparkSession, in_use: set[str] = frozenset()) -> None:
+        for path in [p for p in self.paths if p.rpartition("/")[2] not in in_use]:
+            remove_tree(spark, path)
+            self.paths.remove(path)
+
 
 def stage(df: DataFrame, name: str) -> DataFrame:
     """Write ``df`` to a fresh folder on shared storage and read it back."""
     spark = df.sparkSession
     path = work_dir(spark, name)
+    if (paths := _noted.get()) is not None:
+        paths.append(path)
     df.write.option("compression", "zstd").parquet(path)
     return spark.read.schema(df.schema).parquet(path)
 
