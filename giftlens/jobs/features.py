@@ -7,9 +7,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
+from giftlens.functions import cleaning as fx
 from giftlens.jobs.ledger import read_ledger
-from giftlens.jobs.sql_fragments import HISTORY_CTE
-from giftlens.operators.encoders import global_mean, leave_one_out, median_target, with_noise
+from giftlens.jobs.sql_fragments import DAYS_CTE, HISTORY_CTE, campaign_clean, payment_clean
+from giftlens.operators.encoders import CategoryCodes, global_mean, leave_one_out, median_target, with_noise
+from giftlens.operators.history import donor_order
+from giftlens.operators.ledger import donor_days
 from giftlens.plans.features import donation_features as build_features
 from giftlens.plans.features import donor_history
 from giftlens.plans.materialize import materialize
@@ -166,3 +169,50 @@ SELECT campaign_clean, payment_clean, count(*) AS donor_days, count(DISTINCT don
        sum(amount) AS total_amount
 FROM hist GROUP BY campaign_clean, payment_clean
 """
+
+
+# Gift days up to this date are the past that codes are fitted on; later ones are new.
+FIT_UNTIL = "2021-12-31"
+CODED = {"campaign_clean": ("campaign_looe", "campaign_bte"), "payment_clean": ("payment_looe", "payment_bte")}
+
+
+def past_codes(days: DataFrame, until: str = FIT_UNTIL) -> CategoryCodes:
+    """Codes learned from donor-days up to ``until`` alone: a gap counts only if the gift that ends it is past too."""
+    past = days.where(F.col("donation_date") <= F.lit(until).cast("date"))
+    gap = F.datediff(F.lead("donation_date").over(donor_order()), F.col("donation_date"))
+    return CategoryCodes.fit(past.select(*CODED, gap.alias("gap")), list(CODED), "gap")
+
+
+def encode_new_gifts(
+    spark: SparkSession, data_dir: str, codes_root: str | None = None, fit_until: str = FIT_UNTIL, refit: bool = True
+) -> DataFrame:
+    """Later donor-days with the campaign and payment codes of the past.
+
+    The codes are fitted, kept under ``codes_root`` and read back from there; with ``refit=False``
+    codes kept earlier are used as they are.
+    """
+    root = codes_root or work_dir(spark, "category_codes")
+    days = donor_days(read_ledger(spark, data_dir), carry=("campaign", "payment")).select(
+        *KEY, fx.campaign_clean("campaign").alias("campaign_clean"), fx.payment_clean("payment").alias("payment_clean"))
+    if refit:
+        past_codes(days, fit_until).save(root)
+    codes = CategoryCodes.load(spark, root)
+    out = days.where(F.col("donation_date") > F.lit(fit_until).cast("date"))
+    for column, (mean, median) in CODED.items():
+        out = codes.encode(out, column, mean=mean, median=median)
+    return out.select(*KEY, *CODED, "campaign_looe", "payment_looe", "campaign_bte", "payment_bte")
+
+
+ENCODE_NEW_GIFTS_SQL = f"""WITH {DAYS_CTE},
+coded AS (SELECT donor_id, donation_date, {campaign_clean('campaign')} AS campaign_clean, {payment_clean('payment')} AS payment_clean
+          FROM days),
+past AS (SELECT *, lead(donation_date) OVER (PARTITION BY donor_id ORDER BY donation_date) - donation_date AS y
+         FROM coded WHERE donation_date <= DATE '{FIT_UNTIL}'),
+g AS (SELECT avg(y) AS m FROM past),
+c AS (SELECT campaign_clean, count(y) AS n, avg(y) AS m, median(y) AS med FROM past GROUP BY campaign_clean),
+p AS (SELECT payment_clean, count(y) AS n, avg(y) AS m, median(y) AS med FROM past GROUP BY payment_clean)
+SELECT n.donor_id, n.donation_date, n.campaign_clean, n.payment_clean,
+  CASE WHEN c.n >= 2 THEN c.m ELSE g.m END AS campaign_looe, CASE WHEN p.n >= 2 THEN p.m ELSE g.m END AS payment_looe,
+  CAST(c.med AS DOUBLE) AS campaign_bte, CAST(p.med AS DOUBLE) AS payment_bte
+FROM coded n CROSS JOIN g LEFT JOIN c ON n.campaign_clean = c.campaign_clean LEFT JOIN p ON n.payment_clean = p.payment_clean
+WHERE n.donation_date > DATE '{FIT_UNTIL}'"""

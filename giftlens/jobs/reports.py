@@ -10,10 +10,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from giftlens.functions import cleaning as fx
+from giftlens.jobs.background import settled_background
 from giftlens.jobs.ledger import read_ledger
-from giftlens.jobs.sql_fragments import DAYS_CTE, HISTORY_CTE
+from giftlens.jobs.sql_fragments import BACKGROUND_CTE, DAYS_CTE, HISTORY_CTE
+from giftlens.jobs.sql_fragments import campaign_clean as sql_campaign_clean
 from giftlens.operators import history as H
 from giftlens.operators.ledger import donor_days
+from giftlens.plans.materialize import materialize
 
 
 def lapsed_donors(spark: SparkSession, data_dir: str, days: int = 365) -> DataFrame:
@@ -408,3 +411,38 @@ m AS (SELECT year, month,
 SELECT year, month, recurring_donors, churned, churned_amount,
   CASE WHEN recurring_donors > 0 THEN churned / recurring_donors END AS churn_rate
 FROM m WHERE year * 12 + month + 2 <= (SELECT max(year * 12 + month) FROM m)"""
+
+
+def group_campaign_preference(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per area and gender label, the share of its donors who supported a campaign, against donors in general.
+
+    ``lift`` is above 1 where the group supports the campaign more often than all labelled donors do.
+    Donors count once per campaign: their gift days are reduced to distinct pairs before anything is
+    counted, so a frequent giver weighs no more than others and no key grows with its gifts.
+    """
+    supported = donor_days(read_ledger(spark, data_dir), carry=("campaign",)).select(
+        "donor_id", fx.campaign_clean("campaign").alias("campaign_clean")).distinct()
+    targets = F.explode(F.array(*[F.struct(F.lit(t).alias("target"), F.col(t).alias("label")) for t in ("city", "gender")]))
+    labels = settled_background(spark, data_dir).select("donor_id", targets.alias("_t")).select("donor_id", "_t.*").where("label IS NOT NULL")
+    pairs = materialize(supported.join(labels, "donor_id"), "campaign_supporters")
+    group, within = ["target", "label"], Window.partitionBy("target")
+    donors = pairs.groupBy(*group).agg(F.countDistinct("donor_id").alias("label_donors")).withColumn("_all", F.sum("label_donors").over(within))
+    counts = pairs.where("campaign_clean IS NOT NULL").groupBy(*group, "campaign_clean").agg(F.count(F.lit(1)).alias("donors"))
+    supporters = F.sum("donors").over(Window.partitionBy("target", "campaign_clean"))
+    shares = counts.withColumn("_supporters", supporters).join(donors, group).select(
+        *group, "campaign_clean", "donors", "label_donors", (F.col("donors") / F.col("label_donors")).alias("share"),
+        (F.col("_supporters") / F.col("_all")).alias("overall_share"))
+    return shares.withColumn("lift", F.col("share") / F.col("overall_share"))
+
+
+GROUP_CAMPAIGN_PREFERENCE_SQL = f"""WITH {DAYS_CTE}, {BACKGROUND_CTE},
+lab AS (SELECT donor_id, 'city' AS target, city AS label FROM bg WHERE city IS NOT NULL
+        UNION ALL SELECT donor_id, 'gender', gender FROM bg WHERE gender IS NOT NULL),
+g AS (SELECT l.target, l.label, d.donor_id, {sql_campaign_clean('d.campaign')} AS campaign_clean FROM days d JOIN lab l USING (donor_id)),
+n AS (SELECT target, label, count(DISTINCT donor_id) AS label_donors FROM g GROUP BY ALL),
+a AS (SELECT target, count(DISTINCT donor_id) AS everyone FROM g GROUP BY ALL),
+o AS (SELECT target, campaign_clean, count(DISTINCT donor_id) AS supporters FROM g GROUP BY ALL),
+c AS (SELECT target, label, campaign_clean, count(DISTINCT donor_id) AS donors FROM g WHERE campaign_clean IS NOT NULL GROUP BY ALL)
+SELECT target, label, campaign_clean, donors, label_donors, donors / label_donors AS share, supporters / everyone AS overall_share,
+       (donors / label_donors) / (supporters / everyone) AS lift
+FROM c JOIN n USING (target, label) JOIN a USING (target) JOIN o USING (target, campaign_clean)"""

@@ -8,11 +8,14 @@ would do.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from dataclasses import dataclass
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from giftlens.functions.randomness import hashed_normal
 from giftlens.operators.lookup import attach_lookup
+from giftlens.sources.storage import TableStore
 
 TARGET = "next_donation_interval"
 # Standard deviation of the multiplicative noise on leave-one-out codes.
@@ -94,3 +97,55 @@ def with_one_hot(df: DataFrame, column: str, out: str) -> DataFrame:
     every = df.agg(F.array_sort(F.collect_set(column))).scalar()
     flags = F.transform(values, lambda v: F.coalesce((v == F.col(column)).cast("int"), F.lit(0)))
     return df.withColumn(f"_{column}_values", every).withColumn(out, F.map_from_arrays(values, flags)).drop(f"_{column}_values")
+
+
+@dataclass
+class CategoryCodes:
+    """Target statistics of categories, fitted on past rows and kept to encode later ones.
+
+    ``table`` has a row per column and category with the number, mean and median of its
+    non-null targets, and one row without a column for all rows together.
+    """
+
+    table: DataFrame
+
+    @classmethod
+    def fit(cls, rows: DataFrame, columns: list[str], target: str = TARGET) -> CategoryCodes:
+        """Codes of the categories in ``columns``. Only small per-category aggregates are made, no window over a category."""
+        stats = [F.count(target).alias("n"), F.avg(target).alias("mean"), F.median(target).cast("double").alias("median")]
+        table = rows.agg(*stats).select(F.lit(None).cast("string").alias("column"), F.lit(None).cast("string").alias("category"), "*")
+        for column in columns:
+            per_category = rows.where(F.col(column).isNotNull()).groupBy(F.col(column).alias("category")).agg(*stats)
+            table = table.unionByName(per_category.withColumn("column", F.lit(column)))
+        return cls(table)
+
+    def save(self, root: str) -> CategoryCodes:
+        """Keep the codes under ``root`` as a committed version; returns them as stored."""
+        store = TableStore(self.table.sparkSession, root)
+        store.write(self.table.coalesce(1))
+        return CategoryCodes(store.read())
+
+    @classmethod
+    def load(cls, spark: SparkSession, root: str) -> CategoryCodes:
+        """The newest codes kept under ``root``."""
+        table = TableStore(spark, root).read()
+        if table is None:
+            raise FileNotFoundError(f"no category codes under {root}")
+        return cls(table)
+
+    def encode(self, rows: DataFrame, column: str, mean: str | None = None, median: str | None = None) -> DataFrame:
+        """``rows`` with the codes of ``column``: the category's mean target as ``mean`` and its median as ``median``.
+
+        A category with fewer than two targets, an unknown one and a missing one take the mean
+        over all rows, and of the median what the category has, else NULL.
+        """
+        overall = self.table.where(F.col("column").isNull()).first()["mean"]
+        own = self.table.where(F.col("column") == column).select(
+            F.col("category").alias(column), F.col("n").alias("_n"), F.col("mean").alias("_mean"), F.col("median").alias("_median"))
+        joined = attach_lookup(rows, own, column)
+        codes = {}
+        if mean:
+            codes[mean] = F.when(F.col("_n") >= 2, F.col("_mean")).otherwise(F.lit(overall).cast("double"))
+        if median:
+            codes[median] = F.col("_median")
+        return joined.withColumns(codes).drop("_n", "_mean", "_median")

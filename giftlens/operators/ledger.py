@@ -47,6 +47,8 @@ def with_reject_reason(ledger: DataFrame, minimum: float = MIN_AMOUNT) -> DataFr
 
 # Columns a donor-day takes from its first ledger line.
 FIRST_ROW_COLUMNS = ("receipt_id", "campaign", "payment")
+# Columns that number ledger lines in the order they were entered.
+LINE_COLUMNS = ("row_id",)
 
 
 def surviving_gifts(ledger: DataFrame, minimum: float = MIN_AMOUNT) -> DataFrame:
@@ -59,7 +61,9 @@ def surviving_gifts(ledger: DataFrame, minimum: float = MIN_AMOUNT) -> DataFrame
     )
 
 
-def daily_collapse(gifts: DataFrame, carry: tuple[str, ...] = FIRST_ROW_COLUMNS) -> DataFrame:
+def daily_collapse(
+    gifts: DataFrame, carry: tuple[str, ...] = FIRST_ROW_COLUMNS, line: tuple[str, ...] = LINE_COLUMNS
+) -> DataFrame:
     """One row per donor and gift date (a donor-day).
 
     ``amount`` is the median of the day's gifts (mean of the two middle
@@ -69,9 +73,10 @@ def daily_collapse(gifts: DataFrame, carry: tuple[str, ...] = FIRST_ROW_COLUMNS)
     aggregate, combined map-side before the shuffle; the exact median keeps
     one count per distinct amount. A job that needs fewer first-line
     columns passes a shorter ``carry``, so the others are neither read nor
-    shuffled.
+    shuffled. ``line`` names the columns that order the ledger's lines, for
+    a ledger that is numbered by more than a ``row_id``.
     """
-    first = F.min(F.struct("row_id", *carry)).alias("_first")
+    first = F.min(F.struct(*line, *carry)).alias("_first")
     return (
         gifts.groupBy("donor_id", "donation_date")
         .agg(
@@ -84,15 +89,17 @@ def daily_collapse(gifts: DataFrame, carry: tuple[str, ...] = FIRST_ROW_COLUMNS)
             "donation_date",
             "gifts",
             "amount",
-            F.col("_first.row_id").alias("row_id"),
-            *[F.col(f"_first.{c}").alias(c) for c in carry],
+            *[F.col(f"_first.{c}").alias(c) for c in (*line, *carry)],
         )
     )
 
 
-def donor_days(ledger: DataFrame, minimum: float = MIN_AMOUNT, carry: tuple[str, ...] = FIRST_ROW_COLUMNS) -> DataFrame:
+def donor_days(
+    ledger: DataFrame, minimum: float = MIN_AMOUNT, carry: tuple[str, ...] = FIRST_ROW_COLUMNS,
+    line: tuple[str, ...] = LINE_COLUMNS,
+) -> DataFrame:
     """Raw ledger to donor-days: parse, filter, collapse."""
-    return daily_collapse(surviving_gifts(ledger, minimum), carry)
+    return daily_collapse(surviving_gifts(ledger, minimum), carry, line)
 
 
 GIFT_IDENTITY = ["donor_id", "receipt_id", "date_raw", "amount", "campaign", "payment", "note"]
@@ -120,11 +127,13 @@ def ledger_repeats(ledger: DataFrame) -> DataFrame:
     """The double-entered lines: each removed ``row_id`` with the ``row_id`` it repeats.
 
     The kept line per gift comes from an aggregate (combined map-side), then
-    a null-safe join on the gift identity finds the other lines. A gift with
+    a null-safe join on the gift identity finds the other lines. Only gifts
+    with two lines or more are joined, few enough to be broadcast as a rule. A gift with
     very many copies is a skewed join key, which adaptive execution splits;
     no single task has to hold a whole group.
     """
-    kept = ledger.groupBy(*GIFT_IDENTITY).agg(F.min("row_id").alias("kept_row_id"))
+    counted = ledger.groupBy(*GIFT_IDENTITY).agg(F.min("row_id").alias("kept_row_id"), F.count(F.lit(1)).alias("_lines"))
+    kept = counted.where(F.col("_lines") > 1).drop("_lines")
     cond = [ledger[c].eqNullSafe(kept[c]) for c in GIFT_IDENTITY]
     return (
         ledger.join(kept, cond, "inner")

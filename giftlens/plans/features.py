@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from giftlens.functions.cleaning import campaign_clean, payment_clean
 from giftlens.operators.encoders import TARGET, global_mean, leave_one_out, median_target, with_noise
 from giftlens.operators.history import with_calendar, with_history
-from giftlens.operators.ledger import MIN_AMOUNT, donor_days
+from giftlens.operators.ledger import LINE_COLUMNS, MIN_AMOUNT, donor_days
 from giftlens.plans.materialize import materialize
 
 FEATURE_COLUMNS = [
@@ -52,9 +52,16 @@ FEATURE_COLUMNS = [
 ]
 
 
-def donor_history(ledger: DataFrame, monthly_rule: str = "adjacent", minimum: float = MIN_AMOUNT) -> DataFrame:
+def feature_columns(line: tuple[str, ...] = LINE_COLUMNS) -> list[str]:
+    """The table's columns, for a ledger whose lines are numbered by ``line``."""
+    return [n for c in FEATURE_COLUMNS for n in (line if c == "row_id" else (c,))]
+
+
+def donor_history(
+    ledger: DataFrame, monthly_rule: str = "adjacent", minimum: float = MIN_AMOUNT, line: tuple[str, ...] = LINE_COLUMNS
+) -> DataFrame:
     """Donor-days with cleaned categories, calendar and history windows (no encoders)."""
-    days = donor_days(ledger, minimum).withColumns(
+    days = donor_days(ledger, minimum, line=line).withColumns(
         {"campaign_clean": campaign_clean("campaign"), "payment_clean": payment_clean("payment")}
     )
     return with_history(with_calendar(days), monthly_rule)
@@ -79,11 +86,12 @@ def donation_features(
     monthly_rule: str = "adjacent",
     noise: bool = True,
     materialize_root: str | None = None,
+    line: tuple[str, ...] = LINE_COLUMNS,
 ) -> DataFrame:
     """The full donation feature table from a raw ledger.
 
     The donor-day history is materialised once on shared storage, because
     the four encoders and the final projection all read it.
     """
-    history = materialize(donor_history(ledger, monthly_rule), "donor_history", materialize_root)
-    return add_encodings(history, seed=seed, noise=noise).select(*FEATURE_COLUMNS)
+    history = materialize(donor_history(ledger, monthly_rule, line=line), "donor_history", materialize_root)
+    return add_encodings(history, seed=seed, noise=noise).select(*feature_columns(line))

@@ -53,6 +53,12 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p))
 
 
+def remove_tree(spark: SparkSession, path: str) -> None:
+    """Delete a folder with all it holds. Only for folders that the same run has made with ``work_dir``."""
+    p, fs = _hadoop_path(spark, path)
+    fs.delete(p, True)
+
+
 def write_marker(spark: SparkSession, path: str, text: str = "") -> None:
     """Create a small file; fails if it already exists.
 
@@ -143,3 +149,10 @@ class TableStore:
         writer.parquet(f"{self.root}/{folder}")
         write_marker(self.spark, f"{self._commits}/{version:06d}", f"{folder} {tag}")
         return version
+
+
+def write_version(df: DataFrame, root: str) -> DataFrame:
+    """Add ``df`` as the newest version of the table under ``root``, and return the table as written."""
+    store = TableStore(df.sparkSession, root)
+    store.write(df)
+    return store.read()

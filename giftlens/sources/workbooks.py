@@ -13,12 +13,14 @@ from __future__ import annotations
 import io
 import posixpath
 import re
-import zipfile
 import xml.etree.ElementTree as ET
+import zipfile
+from collections.abc import Iterator
 
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import IntegerType, LongType, StringType, StructField, StructType, DoubleType
 
 MAIN_NS = "http://schemas.openxmlformats.org/spreadsheetml/2006/main"
@@ -60,8 +62,12 @@ def _column_number(letters: str) -> int:
 
 
 def _text_of(node) -> str:
-    """All ``<t>`` text below a string item, rich-text runs included."""
-    return "".join(t.text or "" for t in node.iter(_q("t")))
+    """The stored text of a string item: its own and that of its rich-text runs.
+
+    Reading aids, which spreadsheets keep beside East Asian text, are no part of it.
+    """
+    runs = [t for child in node for t in ([child] if child.tag == _q("t") else child.findall(_q("t")) if child.tag == _q("r") else [])]
+    return "".join(t.text or "" for t in runs)
 
 
 def _first_sheet_path(z: zipfile.ZipFile) -> str:
@@ -107,7 +113,7 @@ def _cell_value(c, shared: list[str]):
 def read_first_sheet(content: bytes) -> list[tuple[int, dict[str, tuple[str, object]]]]:
     """Rows of the first sheet below the header, as ``(sheet_row, {header: (kind, value)})``.
 
-    Only rows with at least one cell are returned. Raises on a file that is
+    Only rows with at least one cell, be it empty, are returned. Raises on a file that is
     not a readable workbook.
     """
     z = zipfile.ZipFile(io.BytesIO(content))
@@ -121,9 +127,10 @@ def read_first_sheet(content: bytes) -> list[tuple[int, dict[str, tuple[str, obj
         r_attr = row.get("r")
         row_no = int(r_attr) if r_attr else next_row
         next_row = row_no + 1
-        cells = {}
+        cells, present = {}, False
         next_col = 1
         for c in row.iter(_q("c")):
+            present = True
             ref = c.get("r")
             m = _CELL_REF.match(ref) if ref else None
             col = _column_number(m.group(1)) if m else next_col
@@ -134,7 +141,7 @@ def read_first_sheet(content: bytes) -> list[tuple[int, dict[str, tuple[str, obj
         if row_no == 1:
             headers = {col: str(v) for col, (_, v) in cells.items()}
             continue
-        if cells:
+        if present:
             out.append((row_no, {headers.get(col, ""): kv for col, kv in cells.items()}))
     return out
 
@@ -163,32 +170,25 @@ def _as_text(kv):
     return str(kv[1])
 
 
-def decode_batches(batches):
-    """``mapInPandas`` body: workbook rows in, typed ledger rows out."""
-    for pdf in batches:
-        records = []
-        for file_id, file_name, content in zip(pdf["file_id"], pdf["file_name"], pdf["content"]):
-            try:
-                rows = read_first_sheet(bytes(content))
-            except Exception as exc:  # any undecodable upload is reported, not fatal
-                records.append({"file_id": int(file_id), "file_name": file_name, "error": type(exc).__name__})
-                continue
-            for sheet_row, cells in rows:
-                rec = {"file_id": int(file_id), "file_name": file_name, "sheet_row": sheet_row, "error": None}
-                for c in WHOLE_NUMBER_COLUMNS:
-                    rec[c] = _as_whole(cells.get(c))
-                for c in NUMBER_COLUMNS:
-                    rec[c] = _as_number(cells.get(c))
-                for c in TEXT_COLUMNS:
-                    rec[c] = _as_text(cells.get(c))
-                records.append(rec)
-        names = [f.name for f in DECODED_SCHEMA.fields]
-        frame = pd.DataFrame({n: pd.Series([r.get(n) for r in records], dtype=object) for n in names})
-        frame["file_id"] = frame["file_id"].astype("int64")
-        frame["sheet_row"] = frame["sheet_row"].astype("Int32")
-        frame["donor_id"] = frame["donor_id"].astype("Int64")
-        frame["amount"] = pd.to_numeric(frame["amount"], errors="coerce").astype("float64")
-        yield frame
+def _records(file_id: int, file_name: str | None, content: bytes) -> list[dict]:
+    """Typed ledger rows of one workbook, or one row with the error that kept it from being read."""
+    try:
+        rows = read_first_sheet(content)
+    except Exception as exc:  # any undecodable upload is reported, not fatal
+        return [{"file_id": file_id, "file_name": file_name, "error": type(exc).__name__}]
+    typed = [(WHOLE_NUMBER_COLUMNS, _as_whole), (NUMBER_COLUMNS, _as_number), (TEXT_COLUMNS, _as_text)]
+    return [
+        {"file_id": file_id, "file_name": file_name, "sheet_row": sheet_row, **{c: read(cells.get(c)) for cs, read in typed for c in cs}}
+        for sheet_row, cells in rows
+    ]
+
+
+def decode_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """``mapInArrow`` body: workbooks in, typed ledger rows out, a batch for each workbook."""
+    schema = to_arrow_schema(DECODED_SCHEMA)
+    for batch in batches:
+        for file_id, file_name, content in zip(*(batch[c] for c in ("file_id", "file_name", "content"))):
+            yield pa.RecordBatch.from_pylist(_records(file_id.as_py(), file_name.as_py(), content.as_py()), schema)
 
 
 def decode_workbooks(workbooks: DataFrame, partitions: int | None = None) -> DataFrame:
@@ -199,7 +199,7 @@ def decode_workbooks(workbooks: DataFrame, partitions: int | None = None) -> Dat
     spark = workbooks.sparkSession
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     spread = workbooks.select("file_id", "file_name", "content").repartition(n, "file_id")
-    return spread.mapInPandas(decode_batches, DECODED_SCHEMA)
+    return spread.mapInArrow(decode_batches, DECODED_SCHEMA)
 
 
 LEDGER_ROW_COLUMNS = [
@@ -212,3 +212,17 @@ def split_decoded(decoded: DataFrame) -> tuple[DataFrame, DataFrame]:
     rows = decoded.where(F.col("error").isNull()).select(*LEDGER_ROW_COLUMNS)
     bad = decoded.where(F.col("error").isNotNull()).select("file_id", "file_name", "error")
     return rows, bad
+
+
+def first_uploads(workbooks: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """``(first uploads, re-uploads)`` of a table of workbooks.
+
+    A file is a re-upload when its bytes equal those of an earlier upload, by
+    ``uploaded_at`` and then ``file_id``; it is listed with that ``original_file_id``.
+    Only digests are compared and shuffled; the files themselves stay in place.
+    """
+    digests = workbooks.select("file_id", "file_name", "uploaded_at", F.sha2("content", 256).alias("digest"))
+    first = digests.groupBy("digest").agg(F.min(F.struct("uploaded_at", "file_id")).alias("_first"), F.count(F.lit(1)).alias("_n"))
+    repeated = digests.join(first.where(F.col("_n") > 1), "digest").where(F.col("file_id") != F.col("_first.file_id"))
+    skipped = repeated.select("file_id", "file_name", F.col("_first.file_id").alias("original_file_id"))
+    return workbooks.join(skipped.select("file_id"), "file_id", "left_anti"), skipped

@@ -4,6 +4,8 @@ import datetime as dt
 import io
 import zipfile
 
+from giftlens.jobs.workbooks import features_from_workbooks
+from giftlens.plans.features import feature_columns
 from giftlens.sources.schemas import LEDGER_WORKBOOKS_SCHEMA
 from giftlens.sources.workbooks import decode_workbooks, read_first_sheet, split_decoded
 
@@ -54,7 +56,7 @@ def test_shared_inline_and_absent_cells():
         '<row r="5"></row>'
     )
     got = read_first_sheet(_xlsx(rows, shared, extra_sheet=True))
-    assert [r for r, _ in got] == [2, 4]
+    assert [r for r, _ in got] == [2, 4]  # row 5 has no cell
     first = got[0][1]
     assert first["donor_id"] == ("number", "100001") and first["campaign"] == ("text", "一般 ")
     assert "payment" not in first
@@ -78,3 +80,47 @@ def test_columns_matched_by_header_and_bad_files_listed(spark):
     r = got[0]
     assert (r.file_id, r.sheet_row, r.donor_id, r.amount, r.date_raw, r.receipt_id) == (1, 2, 7, 99.0, "110/01/01", None)
     assert [b.file_id for b in bad.collect()] == [2]
+
+
+def test_empty_cells_make_a_row_and_reading_aids_are_no_text():
+    aid = '<is><t>東京</t><rPh sb="0" eb="2"><t>トウキョウ</t></rPh><phoneticPr fontId="1"/></is>'
+    rows = (
+        _header_row([("A", "donor_id"), ("B", "campaign")])
+        + '<row r="2"><c r="A2"/><c r="B2"/></row>'
+        + f'<row r="3"><c r="B3" t="inlineStr">{aid}</c></row>'
+    )
+    assert read_first_sheet(_xlsx(rows, HEADER)) == [(2, {}), (3, {"campaign": ("text", "東京")})]
+
+
+# Gifts made up for the test: several donors, days with two gifts, one too small and one without a donor.
+GIFTS = [
+    (1, "109/01/05", 100, "109-Food", "Card-x"), (2, "109/01/05", 50, "109-Food", "Bank"), (1, "109/01/05", 300, "109-Care", "Bank"),
+    (1, "109/02/07", 120, "109-Care", "Card-y"), (3, "109/02/09", 5, "109-Food", "Bank"), (2, "109/03/01", 70, "109-Care", "Card-x"),
+    (None, "109/03/02", 70, "109-Care", "Card-x"), (1, "109/03/09", 80, "109-Food", "Bank"), (2, "109/04/01", 60, "109-Food", "Card-x"),
+]
+
+
+def _workbook(gifts):
+    shared = HEADER + [x for _, date, _, campaign, payment in gifts for x in (date, campaign, payment)]
+    rows = _header_row([("A", "donor_id"), ("B", "date_raw"), ("C", "amount"), ("D", "campaign"), ("E", "payment")])
+    for i, (donor, _, amount, _, _) in enumerate(gifts):
+        text = "".join(f'<c r="{c}{i + 2}" t="s"><v>{len(HEADER) + 3 * i + j}</v></c>' for j, c in enumerate("BDE"))
+        rows += f'<row r="{i + 2}">' + (f'<c r="A{i + 2}"><v>{donor}</v></c>' if donor else "") + f'<c r="C{i + 2}"><v>{amount}</v></c>{text}</row>'
+    return _xlsx(rows, shared)
+
+
+def test_features_do_not_depend_on_how_lines_are_spread_over_workbooks(spark, scratch):
+    day = lambda n: dt.datetime(2021, 1, n)
+    one = [(7, "all.xlsx", day(1), _workbook(GIFTS))]
+    # The first part is uploaded twice, and one upload is no workbook at all.
+    three = [(1, "a.xlsx", day(3), _workbook(GIFTS[:4])), (2, "b.xlsx", day(2), _workbook(GIFTS[4:6])), (4, "c.xlsx", day(5), _workbook(GIFTS[6:])),
+             (3, "a.xlsx", day(9), _workbook(GIFTS[:4])), (5, "d.xlsx", day(9), b"not a workbook")]
+    same = [c for c in feature_columns() if c != "row_id"]
+    tables = [features_from_workbooks(spark.createDataFrame(w, LEDGER_WORKBOOKS_SCHEMA), f"{scratch}/{len(w)}") for w in (one, three)]
+    first, second = [sorted(t.select(*same).collect(), key=lambda r: r[:2]) for t in tables]
+    assert first == second and [(r.donor_id, r.freq) for r in first] == [(1, 3)] * 3 + [(2, 3)] * 3
+    assert first[0].amount == 200 and first[0].campaign == "109-Food" and first[1].last_donation_interval == 33
+    lines = {(r.donor_id, r.donation_date.month): (r.file_id, r.sheet_row) for r in tables[1].collect()}
+    assert lines[(1, 1)] == (1, 2) and lines[(2, 3)] == (2, 3) and lines[(2, 4)] == (4, 4)
+    listed = lambda name: [tuple(r) for r in spark.read.parquet(f"{scratch}/5/{name}/v*").collect()]
+    assert listed("skipped") == [(3, "a.xlsx", 1)] and [r[0] for r in listed("unreadable")] == [5]
