@@ -14,28 +14,35 @@ from giftlens.llm.near_duplicates import keep_first
 from giftlens.llm.packing import pack_documents
 from giftlens.llm.quality_rules import keep_good
 from giftlens.llm.repeated_passages import remove_repeats
-from giftlens.llm.staging import stage
+from giftlens.llm.staging import Scratch, stage
 from giftlens.sources.tables import table_path
 
+# What a stage has staged for itself goes when the next one starts on its written result.
+_scratch = Scratch()
+
 
 def quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that pass the quality rules, on hosts that mostly do."""
-    return keep_good(docs)
+    with _scratch.step(docs):
+        return keep_good(docs)
 
 
 def near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One document of each group of near duplicates."""
-    return keep_first(docs)
+    with _scratch.step(docs):
+        return keep_first(docs)
 
 
 def repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents without the passages that earlier ones have."""
-    return remove_repeats(docs).withColumn("n_chars", F.length("text").cast("long"))
+    with _scratch.step(docs):
+        return remove_repeats(docs).withColumn("n_chars", F.length("text").cast("long"))
 
 
 def packing(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Token ids of all documents, each piece with its place in a sequence."""
-    return pack_documents(docs)
+    with _scratch.step(docs):
+        return pack_documents(docs)
 
 
 STAGES = [
@@ -51,4 +58,5 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     docs = spark.read.parquet(table_path(sf_dir, "documents"))
     for name, function in STAGES:
         docs = stage(function(spark, docs, sf_dir), name.replace(" ", "-"))
+    _scratch.clear(spark)
     return docs
