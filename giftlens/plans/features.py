@@ -61,10 +61,13 @@ def donor_history(
     ledger: DataFrame, monthly_rule: str = "adjacent", minimum: float = MIN_AMOUNT, line: tuple[str, ...] = LINE_COLUMNS
 ) -> DataFrame:
     """Donor-days with cleaned categories, calendar and history windows (no encoders)."""
-    days = donor_days(ledger, minimum, line=line).withColumns(
-        {"campaign_clean": campaign_clean("campaign"), "payment_clean": payment_clean("payment")}
-    )
-    return with_history(with_calendar(days), monthly_rule)
+    return history_of_days(donor_days(ledger, minimum, line=line), monthly_rule)
+
+
+def history_of_days(days: DataFrame, monthly_rule: str = "adjacent") -> DataFrame:
+    """The same from donor-days that are collapsed already, whole donors at a time."""
+    cleaned = days.withColumns({"campaign_clean": campaign_clean("campaign"), "payment_clean": payment_clean("payment")})
+    return with_history(with_calendar(cleaned), monthly_rule)
 
 
 def add_encodings(history: DataFrame, seed: int = 42, noise: bool = True) -> DataFrame:

@@ -1,10 +1,8 @@
 """Current donor background from the change feed, read as a stream.
 
-State keeps every donor's winning change so far, deletes included: a
-delete must stay on record, or a late upsert with an earlier
-``changed_at`` would bring the donor back. Each micro-batch reduces its
-own rows to one winner per donor, then merges with the state by the same
-ordering, so late and redelivered rows never override a later change.
+Spark's state store holds every donor's winning change so far, deletes included: a
+delete must stay on record, or a late upsert with an earlier ``changed_at`` would bring
+the donor back. A micro-batch reads and writes only the donors it names.
 """
 
 from __future__ import annotations
@@ -12,26 +10,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
 
-from giftlens.operators.changes import VALUE_COLUMNS, winning_change_struct, winning_changes
+from giftlens.operators.changes import VALUE_COLUMNS, winning_changes
 from giftlens.sources.schemas import DONOR_UPDATES_SCHEMA
-from giftlens.streaming.sinks import StateTable
+from giftlens.streaming.sinks import KeyedTable, start_stream
 
-STATE_COLUMNS = ["donor_id", "op", *VALUE_COLUMNS, "changed_at", "recorded_at", "update_id"]
+STATE_SCHEMA = StructType([DONOR_UPDATES_SCHEMA[c] for c in ["donor_id", "op", *VALUE_COLUMNS, "changed_at", "recorded_at", "update_id"]])
 OUTPUT_COLUMNS = ["donor_id", *VALUE_COLUMNS, "changed_at", "update_id"]
 
 
-def merge_winners(state: DataFrame, changes: DataFrame) -> DataFrame:
-    """State after ``changes``: per donor the winner of old state and new rows."""
-    both = state.select(*STATE_COLUMNS).unionByName(winning_changes(changes).select(*STATE_COLUMNS))
-    return winning_changes(both).select(*STATE_COLUMNS)
-
-
-def current_background(state: DataFrame) -> DataFrame:
-    """Donors whose winning change is an upsert, with that change's values."""
-    return state.where(F.col("op") == F.lit("upsert")).select(*OUTPUT_COLUMNS)
-
-
 class DonorStateStream:
     """Runs the change-feed stream from ``source_dir`` into ``state_root``."""
 
@@ -39,23 +27,17 @@ class DonorStateStream:
         self.spark = spark
         self.source_dir = source_dir
         self.checkpoint_dir = checkpoint_dir
-        self.state = StateTable(spark, f"{state_root}/state", self._empty)
-
-    def _empty(self) -> DataFrame:
-        return self.spark.createDataFrame([], DONOR_UPDATES_SCHEMA).select(*STATE_COLUMNS)
-
-    def _apply(self, batch: DataFrame, batch_id: int) -> None:
-        self.state.apply(batch_id, lambda current: merge_winners(current, batch))
+        self.winners = KeyedTable(spark, f"{state_root}/winners", ["donor_id"], STATE_SCHEMA)
 
     def start(self, max_files_per_trigger: int = 1, available_now: bool = True) -> StreamingQuery:
-        src = (
+        changes = (
             self.spark.readStream.schema(DONOR_UPDATES_SCHEMA)
             .option("maxFilesPerTrigger", max_files_per_trigger)
             .parquet(self.source_dir)
         )
-        w = src.writeStream.foreachBatch(self._apply).option("checkpointLocation", self.checkpoint_dir)
-        w = w.trigger(availableNow=True) if available_now else w.trigger(processingTime="1 minute")
-        return w.start()
+        upsert = lambda batch, batch_id: self.winners.upsert(batch_id, batch)
+        return start_stream(winning_changes(changes), upsert, self.checkpoint_dir, available_now, "update")
 
     def result(self) -> DataFrame:
-        return current_background(self.state.current())
+        """Donors whose winning change is an upsert, with that change's values."""
+        return self.winners.current().where(F.col("op") == F.lit("upsert")).select(*OUTPUT_COLUMNS)

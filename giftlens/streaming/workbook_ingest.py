@@ -18,7 +18,7 @@ from pyspark.sql.types import LongType, StringType, StructField, StructType, Tim
 
 from giftlens.sources.schemas import LEDGER_WORKBOOKS_SCHEMA, WORKBOOK_ROWS_SCHEMA
 from giftlens.sources.workbooks import decode_workbooks, split_decoded
-from giftlens.streaming.sinks import BatchLog, first_per_key
+from giftlens.streaming.sinks import BatchLog, first_per_key, start_stream
 
 SEEN_SCHEMA = StructType(
     [
@@ -89,9 +89,7 @@ class WorkbookIngestStream:
             .option("maxFilesPerTrigger", max_files_per_trigger)
             .parquet(self.source_dir)
         )
-        w = src.writeStream.foreachBatch(self._apply).option("checkpointLocation", self.checkpoint_dir)
-        w = w.trigger(availableNow=True) if available_now else w.trigger(processingTime="1 minute")
-        return w.start()
+        return start_stream(src, self._apply, self.checkpoint_dir, available_now)
 
     def result(self) -> DataFrame:
         return self.rows.read(WORKBOOK_ROWS_SCHEMA)

@@ -4,14 +4,21 @@ donors and conflicting background rows."""
 
 import datetime as dt
 
+import pytest
 from pyspark.sql import functions as F
 
 from giftlens.operators.changes import merge_background
 from giftlens.sources.schemas import DONATIONS_SCHEMA, DONOR_UPDATES_SCHEMA, DONORS_SCHEMA
-from giftlens.streaming.donor_state import current_background, merge_winners
-from giftlens.streaming.ledger_days import amount_counts, donor_days_from_counts, merge_counts
-from giftlens.streaming.sinks import BatchLog, StateTable
+from giftlens.jobs.ledger import read_ledger
+from giftlens.jobs.workbooks import read_workbooks
 from giftlens.operators.ledger import donor_days
+from giftlens.plans.features import donation_features
+from giftlens.sources.workbooks import decode_workbooks, first_uploads, split_decoded
+from giftlens.streaming.donor_state import DonorStateStream
+from giftlens.streaming.feature_refresh import REFRESH_COLUMNS, FeatureRefreshStream
+from giftlens.streaming.ledger_days import LedgerDaysStream
+from giftlens.streaming.sinks import BatchLog, KeyedTable
+from giftlens.streaming.workbook_ingest import WorkbookIngestStream
 
 T = dt.datetime
 
@@ -57,36 +64,55 @@ def test_merge_background(spark):
     assert again.exceptAll(merged).count() == 0 and merged.exceptAll(again).count() == 0
 
 
-def test_stream_state_in_any_batch_order(spark):
-    empty = spark.createDataFrame([], DONOR_UPDATES_SCHEMA)
-    state = merge_winners(empty.select("donor_id", "op", "gender_raw", "postal_code", "birth_ym", "changed_at",
-                                       "recorded_at", "update_id"), empty)
-    for batch in ([UPDATES[5], UPDATES[1]], [UPDATES[4], UPDATES[2]], [UPDATES[3], UPDATES[0], UPDATES[6]]):
-        state = merge_winners(state, _updates(spark, batch))
-    got = {r.donor_id: r for r in current_background(state).collect()}
-    assert set(got) == {1, 9}
+def run_in_parts(make, table, order, root, parts=3):
+    """Let ``table`` arrive in parts by ``order``, with a new stream from the same checkpoint for each, and forget that the last batch was done."""
+    import pathlib
+
+    cuts = table.select(F.unix_timestamp(F.col(order).cast("timestamp")).cast("double").alias("t")).approxQuantile("t", [i / parts for i in range(parts + 1)], 0)
+    at = F.unix_timestamp(F.col(order).cast("timestamp")).cast("double")
+    for i in range(parts):
+        table.where((at > cuts[i]) & (at <= cuts[i + 1]) if i else at <= cuts[1]).coalesce(1).write.mode("append").parquet(f"{root}/source")
+        make(f"{root}/source", f"{root}/table", f"{root}/checkpoint").start().awaitTermination()
+        if i:  # as if the machine had stopped before the batch was recorded as finished
+            for commit in pathlib.Path(f"{root}/checkpoint/commits").glob(f"*{i}*"):
+                commit.unlink()
+    stream = make(f"{root}/source", f"{root}/table", f"{root}/checkpoint")
+    stream.start().awaitTermination()
+    return stream
+
+
+def test_stream_state_in_any_batch_order(spark, scratch):
+    stream = lambda *paths: DonorStateStream(spark, *paths)
+    got = {r.donor_id: r for r in run_in_parts(stream, _updates(spark, UPDATES), "recorded_at", scratch).result().collect()}
+    assert set(got) == {1, 3, 9}
     assert (got[1].gender_raw, got[1].update_id) == ("M", 2)
 
 
-def test_streamed_donor_days_equal_batch(spark):
-    rows = [
-        (1, 1, "R1", "110/01/01", 100.0, "a", "b", None, T(2021, 1, 2)),
-        (2, 1, "R2", "110/01/01", 300.0, "a", "b", None, T(2021, 1, 2)),
-        (3, 1, "R3", "110/01/01", 300.0, "a", "b", None, T(2021, 9, 2)),  # late line revises its day
-        (4, 2, "R4", "110/02/01", 5.0, "a", "b", None, T(2021, 2, 2)),
-        (5, None, "R5", "110/02/01", 50.0, "a", "b", None, T(2021, 2, 2)),
-        (6, 2, "R6", "110/02/30", 50.0, "a", "b", None, T(2021, 2, 2)),
-    ]
-    df = spark.createDataFrame(rows, DONATIONS_SCHEMA)
-    state = spark.createDataFrame([], "donor_id bigint, donation_date date, amount double, gifts bigint, first_row_id bigint")
-    for ids in ([1, 4, 5], [2, 6], [3]):
-        state = merge_counts(state, amount_counts(df.where(F.col("row_id").isin(ids))))
-    streamed = donor_days_from_counts(state).collect()
-    batch = donor_days(df).collect()
-    assert [(r.donor_id, r.donation_date, r.gifts, r.amount, r.first_row_id) for r in streamed] == [
-        (r.donor_id, r.donation_date, r.gifts, r.amount, r.row_id) for r in batch
-    ]
-    assert streamed[0].amount == 300.0 and streamed[0].gifts == 3
+@pytest.fixture(scope="module")
+def some_lines(spark, sf001):
+    return read_ledger(spark, sf001).where("row_id % 5 = 0").cache()
+
+
+def test_streamed_donor_days_equal_batch(spark, some_lines, scratch):
+    stream = run_in_parts(lambda *paths: LedgerDaysStream(spark, *paths), some_lines, "loaded_at", scratch)
+    batch = donor_days(some_lines).select("donor_id", "donation_date", "gifts", "amount", "row_id")
+    assert stream.result().exceptAll(batch).isEmpty() and batch.exceptAll(stream.result()).isEmpty()
+    changed = stream.days.changes().groupBy("_batch").count().collect()
+    assert len(changed) == 3 and max(r["count"] for r in changed) < 0.6 * batch.count()  # a batch writes what it changes
+
+
+def test_refreshed_features_equal_a_rebuild(spark, some_lines, scratch):
+    fixed = [c for c in REFRESH_COLUMNS if not c.endswith("_looe")]
+    stream = run_in_parts(lambda *paths: FeatureRefreshStream(spark, *paths), some_lines, "loaded_at", scratch)
+    rows = lambda df: sorted(tuple(round(x, 6) if isinstance(x, float) else str(x) for x in r) for r in df.select(*fixed).collect())
+    assert rows(stream.result()) == rows(donation_features(some_lines))
+
+
+def test_ingested_workbooks_equal_a_scan_of_first_uploads(spark, sf001, scratch):
+    books = read_workbooks(spark, sf001)
+    got = run_in_parts(lambda *paths: WorkbookIngestStream(spark, *paths), books, "uploaded_at", scratch).result()
+    expected = split_decoded(decode_workbooks(first_uploads(books)[0]))[0]
+    assert got.count() == expected.count() and got.exceptAll(expected).isEmpty()
 
 
 def test_sinks_skip_replayed_batches(spark, scratch):
@@ -96,8 +122,7 @@ def test_sinks_skip_replayed_batches(spark, scratch):
     log.append(0, df)
     log.append(1, spark.range(3, 5))
     assert sorted(r.id for r in log.read(df.schema).collect()) == [0, 1, 2, 3, 4]
-    table = StateTable(spark, f"{scratch}/state", lambda: spark.range(0))
-    table.apply(0, lambda cur: cur.unionByName(spark.range(2)))
-    table.apply(0, lambda cur: cur.unionByName(spark.range(2)))
-    table.apply(1, lambda cur: cur.unionByName(spark.range(10, 11)))
-    assert sorted(r.id for r in table.current().collect()) == [0, 1, 10]
+    table = KeyedTable(spark, f"{scratch}/table", ["id"], spark.sql("select 1L as id, 1L as n").schema)
+    for batch, n in ((0, 1), (0, 5), (1, 2)):
+        table.upsert(batch, spark.range(2 - batch).select("id", F.lit(n).cast("long").alias("n")))
+    assert sorted(map(tuple, table.current().collect())) == [(0, 2), (1, 1)]
