@@ -4,13 +4,14 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from giftlens.functions.cleaning import campaign_clean, payment_clean
 from giftlens.jobs.ledger import read_ledger
 from giftlens.operators.history import donor_order
 from giftlens.operators.imputation import holdout_flag
 from giftlens.operators.ledger import donor_days
-from giftlens.plans.forecasts import GAP_INPUTS, GiftForecast, gifts_so_far
+from giftlens.plans.forecasts import GAP_INPUTS, YEAR_INPUTS, GiftForecast, gifts_so_far, given_in_year, known_before_year
 from giftlens.plans.materialize import materialize
 from giftlens.sources.storage import work_dir, write_version
 
@@ -49,3 +50,86 @@ def forecast_next_donation(spark: SparkSession, data_dir: str, table_root: str |
     write_version(mean_error(judged, "next_donation_interval", model=F.col("predicted_interval"), median=F.lit(median).cast("double")),
                   f"{root}/holdout_error")
     return out
+
+
+TEST_YEAR = 2022
+
+
+def forecast_yearly_amount(
+    spark: SparkSession, data_dir: str, table_root: str | None = None, test_year: int = TEST_YEAR, seed: int = 42
+) -> DataFrame:
+    """What each donor is expected to give in ``test_year`` and in the year after it.
+
+    Each year has a model of its own, learned from what donors gave in the year before it and what was known
+    of them when that year began. The error in ``test_year`` is written beside that of
+    repeating each donor's sum of the year before (``test_error``), and the models to ``model/<year>``.
+    """
+    root = table_root or work_dir(spark, "forecast_yearly_amount")
+    days = materialize(donor_days(read_ledger(spark, data_dir), carry=()).select("donor_id", "donation_date", "amount"), "donor_days")
+    given = lambda rows, year: rows.join(given_in_year(days, year), "donor_id", "left").withColumn("given", F.coalesce("given", F.lit(0.0)))
+    forecasts = []
+    for year in (test_year, test_year + 1):
+        model = GiftForecast.fit(given(known_before_year(days, year - 1), year - 1), YEAR_INPUTS, "given", seed)
+        model.save(spark, f"{root}/model/{year}")
+        forecasts.append(model.predict(known_before_year(days, year), "predicted_amount"))
+    tested = given(forecasts[0], test_year).withColumnRenamed("given", "given_amount")
+    rows = materialize(tested.unionByName(forecasts[1], allowMissingColumns=True), "yearly_forecasts")
+    judged = rows.where((F.col("year") == test_year) & (F.col("given_amount") < float("inf")) & (F.col("repeated") < float("inf")))
+    write_version(mean_error(judged, "given_amount", model=F.col("predicted_amount"), repeated_year=F.col("repeated")), f"{root}/test_error")
+    return write_version(rows.select("donor_id", "year", "given_amount", "predicted_amount"), f"{root}/table")
+
+
+CHOICES = 3
+# A donor's own gifts outweigh what donors in general do next once there are more than this many.
+OWN_WEIGHT = 2.0
+
+
+def likely_campaigns(days: DataFrame, choices: int = CHOICES) -> DataFrame:
+    """For each donor in ``days`` (``donor_id``, ``donation_date``, ``campaign_clean``), the campaigns likeliest for the next gift day.
+
+    A campaign is scored by its share of the donor's own days, mixed with how often donors go on to it from the
+    donor's latest campaign and, to break ties, how popular it is. The best of each of these three
+    lists are the candidates, so no donor is paired with all campaigns.
+    """
+    campaign = F.col("campaign_clean")
+    top = lambda part: F.row_number().over(Window.partitionBy(part).orderBy(F.desc("n"), "next"))
+    moves = days.select(campaign.alias("latest"), F.lead(campaign).over(donor_order()).alias("next")).where("next IS NOT NULL")
+    after = moves.groupBy("latest", "next").agg(F.count(F.lit(1)).alias("n"))
+    after = after.withColumns({"share": F.col("n") / F.sum("n").over(Window.partitionBy("latest")), "place": top("latest")}).where(F.col("place") <= choices)
+    popular = days.groupBy(campaign.alias("next")).agg(F.count(F.lit(1)).alias("n")).orderBy(F.desc("n"), "next").limit(choices)
+    own = days.groupBy("donor_id", campaign.alias("next")).agg(F.count(F.lit(1)).alias("n"))
+    donors = days.groupBy("donor_id").agg(F.max_by(campaign, "donation_date").alias("latest"), F.count(F.lit(1)).alias("days"))
+    scored = own.join(donors.select("donor_id", "days"), "donor_id").select(
+        "donor_id", "next", (F.col("n") / (F.col("days") + OWN_WEIGHT)).alias("score"))
+    moved = donors.join(after.select("latest", "next", "share"), "latest").select(
+        "donor_id", "next", (F.col("share") * OWN_WEIGHT / (F.col("days") + OWN_WEIGHT)).alias("score"))
+    few = popular.agg(F.collect_list(F.struct("next", (F.col("n") * 1e-12).alias("score")))).scalar()
+    common = donors.select("donor_id", F.explode(few).alias("_c")).select("donor_id", "_c.next", "_c.score")
+    total = scored.unionByName(moved).unionByName(common).groupBy("donor_id", "next").agg(F.sum("score").alias("score"))
+    best = total.withColumn("place", F.row_number().over(Window.partitionBy("donor_id").orderBy(F.desc("score"), "next"))).where(F.col("place") <= choices)
+    lists = best.groupBy("donor_id").agg(F.array_sort(F.collect_list(F.struct("place", "next"))).alias("_best"))
+    return lists.select("donor_id", F.col("_best.next").alias("campaigns"))
+
+
+def next_campaign_choices(spark: SparkSession, data_dir: str, table_root: str | None = None) -> DataFrame:
+    """The three campaigns each donor is likeliest to support next, and the same for the latest gift day as if it were still to come.
+
+    The share of latest gifts that their list names is written beside that of always naming the most frequent campaigns (``hit_share``).
+    """
+    root = table_root or work_dir(spark, "next_campaigns")
+    named = donor_days(read_ledger(spark, data_dir), carry=("campaign",)).select(
+        "donor_id", "donation_date", campaign_clean("campaign").alias("campaign_clean")).where("campaign_clean IS NOT NULL")
+    everyone = Window.partitionBy("donor_id")
+    latest = (F.max("donation_date").over(everyone) == F.col("donation_date")) & (F.count(F.lit(1)).over(everyone) > 1)
+    days = materialize(named.withColumn("held_out", latest), "campaign_days")
+    held = days.where("held_out").select("donor_id", F.col("campaign_clean").alias("actual_campaign"))
+    earlier = days.where("NOT held_out")
+    tested = held.join(likely_campaigns(earlier), "donor_id").withColumn("held_out", F.lit(True))
+    coming = likely_campaigns(days).withColumns({"held_out": F.lit(False), "actual_campaign": F.lit(None).cast("string")})
+    out = write_version(tested.unionByName(coming).select("donor_id", "held_out", "actual_campaign", "campaigns"), f"{root}/table")
+    frequent = [r[0] for r in earlier.groupBy("campaign_clean").count().orderBy(F.desc("count"), "campaign_clean").limit(CHOICES).collect()]
+    hit = lambda found: F.avg(found.cast("int"))
+    write_version(out.where("held_out").agg(
+        F.count(F.lit(1)).alias("rows"), hit(F.array_contains("campaigns", F.col("actual_campaign"))).alias("choices"),
+        hit(F.col("actual_campaign").isin(frequent)).alias("most_frequent")), f"{root}/hit_share")
+    return out

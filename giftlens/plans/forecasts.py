@@ -38,7 +38,7 @@ class GiftForecast:
     @classmethod
     def fit(cls, rows: DataFrame, inputs: list[str], target: str, seed: int = 42, trees: int = 40, depth: int = 9) -> GiftForecast:
         """Learn ``target`` from the rows that have one. ``rows`` hold ``donor_id``, ``inputs`` and perhaps some of ``CATEGORIES``."""
-        known = rows.where(F.col(target).isNotNull())
+        known = rows.where(F.col(target) < float("inf"))
         codes = CategoryCodes.fit(known, [c for c in CATEGORIES if c in rows.columns], target)
         coded, names = cls(inputs, codes, None)._coded(known)
         n = known.count()
@@ -112,3 +112,33 @@ def gifts_so_far(days: DataFrame) -> DataFrame:
         "weekday": F.weekday(date),
     }
     return gaps.withColumns(seen)
+
+
+YEAR_INPUTS = [
+    "last_sum", "last_gifts", "last_mean", "last_share_monthly", "days_since", "mean_gap", "gifts", "mean_log_amount", "latest_log_amount",
+]
+
+
+def known_before_year(days: DataFrame, year: int) -> DataFrame:
+    """Each donor who has a gift day before ``year``, with ``YEAR_INPUTS`` from these days alone."""
+    opens = F.make_date(F.lit(year), F.lit(1), F.lit(1))
+    last_year = F.year("donation_date") == year - 1
+    gap = F.datediff("donation_date", F.lag("donation_date").over(donor_order()))
+    past = days.where(F.col("donation_date") < opens).withColumn("gap", gap)
+    sums = past.groupBy("donor_id").agg(
+        F.sum(F.when(last_year, F.col("amount"))).alias("repeated"),
+        F.count_if(last_year).alias("last_gifts"),
+        F.avg(F.when(last_year, F.col("amount"))).alias("last_mean"),
+        F.avg(F.when(last_year, F.coalesce(F.col("gap").between(*MONTH), F.lit(False)).cast("int"))).alias("last_share_monthly"),
+        F.datediff(opens, F.max("donation_date")).alias("days_since"),
+        F.avg("gap").alias("mean_gap"),
+        F.count(F.lit(1)).alias("gifts"),
+        F.avg(F.log1p("amount")).alias("mean_log_amount"),
+        F.max_by(F.log1p("amount"), "donation_date").alias("latest_log_amount"),
+    )
+    return sums.withColumns({"repeated": F.coalesce("repeated", F.lit(0.0)), "last_sum": F.coalesce("repeated", F.lit(0.0)), "year": F.lit(year)})
+
+
+def given_in_year(days: DataFrame, year: int) -> DataFrame:
+    """The sum of each donor's gift days in ``year``."""
+    return days.where(F.year("donation_date") == year).groupBy("donor_id").agg(F.sum("amount").alias("given"))

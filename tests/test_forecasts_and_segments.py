@@ -5,7 +5,7 @@ import datetime as dt
 import pytest
 from pyspark.sql import functions as F
 
-from giftlens.jobs import changes, features, forecasts, imputation, segments
+from giftlens.jobs import changes, features, forecasts, imputation, segments, statements
 from giftlens.jobs.ledger import read_ledger
 from giftlens.operators.changes import labels_as_of
 from giftlens.operators.segments import HABITS, DonorSegments, fit_segments
@@ -116,3 +116,52 @@ def test_new_donors_are_scored_with_kept_models(spark, sf001, scratch):
     for target in ("city", "gender"):
         alone = {r.donor_id: r.label for r in imp.model(target).predict(some).collect()}
         assert alone == {r.donor_id: r[target] for r in out.join(some, "donor_id", "left_semi").collect()}
+
+
+def test_yearly_forecast_beats_repeating_the_year_before(spark, sf001, scratch):
+    out = forecasts.forecast_yearly_amount(spark, sf001, scratch)
+    assert out.groupBy("donor_id", "year").count().where("count > 1").isEmpty()
+    assert out.where("predicted_amount IS NULL OR isnan(predicted_amount) OR predicted_amount < 0 OR predicted_amount > 1e15").isEmpty()
+    assert out.where("(year = 2022) = (given_amount IS NULL)").isEmpty()
+    error = TableStore(spark, f"{scratch}/test_error").read().first()
+    assert error.rows >= 2000 and error.model < 0.95 * error.repeated_year
+
+
+def test_yearly_forecast_uses_the_past_alone(spark, sf001):
+    days = features.donor_days(read_ledger(spark, sf001), carry=())
+    past = days.where("donation_date < '2021-01-01'")
+    a, b = (forecasts.known_before_year(d, 2021) for d in (days, past))
+    assert a.exceptAll(b).isEmpty() and a.count() == past.select("donor_id").distinct().count()
+
+
+def test_campaign_choices_hit_more_often_than_the_most_frequent(spark, sf001, scratch):
+    out = forecasts.next_campaign_choices(spark, sf001, scratch).cache()
+    hits = TableStore(spark, f"{scratch}/hit_share").read().first()
+    assert hits.rows >= 2000 and hits.choices > 1.5 * hits.most_frequent
+    assert out.where("size(campaigns) != 3 OR size(array_distinct(campaigns)) != 3 OR held_out = (actual_campaign IS NULL)").isEmpty()
+
+
+def test_choices_with_few_campaigns(spark):
+    # Donors made up for the test; an empty text is a campaign as well.
+    days = spark.createDataFrame([(1, dt.date(2021, 1, 1), "a"), (1, dt.date(2021, 2, 1), ""), (2, dt.date(2021, 2, 1), "a")],
+                                 "donor_id long, donation_date date, campaign_clean string")
+    got = {r.donor_id: r.campaigns for r in forecasts.likely_campaigns(days).collect()}
+    assert {d: sorted(c) for d, c in got.items()} == {1: ["", "a"], 2: ["", "a"]}
+    assert forecasts.likely_campaigns(days.limit(0)).isEmpty()
+
+
+def test_statement_totals_end_at_the_year_total(spark, sf001, scratch):
+    out = statements.annual_giving_statements(spark, sf001, scratch).cache()
+    last = out.groupBy("donor_id", "year").agg(F.max_by("total_to_date", "line_no").alias("t"), F.max("year_total").alias("y"), F.max("line_no").alias("n"), F.count("*").alias("c"))
+    assert last.where("t != y OR n != c").isEmpty()
+    left = TableStore(spark, f"{scratch}/left_out").read()
+    assert left.count() + out.count() == read_ledger(spark, sf001).count() and {r[0] for r in left.select("reason").distinct().collect()} == {
+        "double_entry", "no_donor", "bad_date", "no_amount"}
+
+
+def test_lines_recorded_later_leave_snapshots_alone(spark, sf001):
+    ledger = read_ledger(spark, sf001)
+    known = ledger.where("loaded_at < '2021-07-01'")
+    shots = [statements.month_snapshots(x).where("as_of <= '2021-06-30'").drop("days_to_next") for x in (ledger, known)]
+    key = lambda df: sorted(tuple(round(x, 4) if isinstance(x, float) else x for x in r) for r in df.collect())
+    assert key(shots[0]) == key(shots[1])
