@@ -2,7 +2,7 @@
 
 A page is a tree of blocks. Each block either belongs to the main text or not; how
 its tag, names, length and links speak for it is one potential, how well it goes
-with its parent another. Messages passed up to the root and down again (sum-product)
+with its parent another: a block without a name of its own mostly is what its parent is. Messages passed up to the root and down again (sum-product)
 give every block its exact probability. The potentials are fitted to labelled pages.
 """
 
@@ -181,6 +181,8 @@ class Forest:
         self.first = first
         self.parent = np.concatenate([np.array(p.parents) + (np.array(p.parents) >= 0) * f for p, f in zip(pages, first)])
         self.kinds = [k for p in pages for k in p.kinds]
+        #: 1 for a block without names, which goes with its parent by other potentials than a named one.
+        self.bare = np.array([not names for _, names in self.kinds], int)
         depth = np.zeros(len(self.parent), int)
         for i, p in enumerate(self.parent.tolist()):
             if p >= 0:
@@ -199,19 +201,24 @@ class Forest:
         self.shape = own * (len(_SHARES) + 1) + np.searchsorted(_SHARES, linked / np.maximum(text, 1), side="right")
 
     def marginals(self, score: np.ndarray, pair: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Each block's probability of being main text, and the expected count of each pair of parent and child."""
+        """Each block's probability of being main text, and the expected count of each pair of parent and child.
+
+        ``pair`` and the counts are for named and for bare children.
+        """
         up = np.stack([np.zeros(len(score)), score], 1)
         sent = np.zeros_like(up)
         for level in self.levels[:0:-1]:
-            sent[level] = np.logaddexp(pair[:, 0] + up[level, :1], pair[:, 1] + up[level, 1:])
+            own = pair[self.bare[level]]
+            sent[level] = np.logaddexp(own[:, :, 0] + up[level, :1], own[:, :, 1] + up[level, 1:])
             np.add.at(up, self.parent[level], sent[level])
-        belief, pairs = up.copy(), np.zeros((2, 2))
+        belief, pairs = up.copy(), np.zeros((2, 2, 2))
         for level in self.levels[1:]:
             above = belief[self.parent[level]] - sent[level]
-            joint = above[:, :, None] + pair + up[level][:, None, :]
+            joint = above[:, :, None] + pair[self.bare[level]] + up[level][:, None, :]
             belief[level] = np.logaddexp(joint[:, 0], joint[:, 1])
             joint = np.exp(joint - np.logaddexp.reduce(joint, axis=(1, 2), keepdims=True))
-            pairs += joint.sum(0)
+            for bare in (0, 1):
+                pairs[bare] += joint[self.bare[level] == bare].sum(0)
         return 1 / (1 + np.exp(np.clip(belief[:, 0] - belief[:, 1], -500, 500))), pairs
 
 
@@ -224,7 +231,7 @@ class Model:
 
     features: dict[str, int]
     weights: np.ndarray = field(default_factory=lambda: np.zeros(0))
-    pair: np.ndarray = field(default_factory=lambda: np.zeros((2, 2)))
+    pair: np.ndarray = field(default_factory=lambda: np.zeros((2, 2, 2)))
 
     def __post_init__(self):
         self.long = [w for w in self.features if len(w) > 5 and w[0] == "."]
@@ -278,17 +285,17 @@ def train(pages: Sequence[str], steps: int = STEPS, decay: float = 1e-3) -> Mode
     feature = np.concatenate([forest.shape, [f for a in active for f in a]]).astype(int)
     size = SHAPES + len(seen)
     below = np.concatenate(forest.levels[1:])
-    observed = np.zeros((2, 2))
-    np.add.at(observed, (truth[forest.parent[below]].astype(int), truth[below].astype(int)), 1)
+    observed = np.zeros((2, 2, 2))
+    np.add.at(observed, (forest.bare[below], truth[forest.parent[below]].astype(int), truth[below].astype(int)), 1)
 
-    values, mean, spread = np.zeros(size + 4), np.zeros(size + 4), np.zeros(size + 4)
+    values, mean, spread = np.zeros(size + 8), np.zeros(size + 8), np.zeros(size + 8)
     for step in range(1, steps + 1):
         score = np.bincount(node, values[feature], len(truth))
-        chance, pairs = forest.marginals(score, values[size:].reshape(2, 2))
+        chance, pairs = forest.marginals(score, values[size:].reshape(2, 2, 2))
         gradient = np.concatenate([np.bincount(feature, (truth - chance)[node], size), (observed - pairs).ravel()]) / len(pages) - decay * values
         mean, spread = 0.9 * mean + 0.1 * gradient, 0.99 * spread + 0.01 * gradient**2
         values = values + 0.2 * (mean / (1 - 0.9**step)) / (np.sqrt(spread / (1 - 0.99**step)) + 1e-8)
-    return Model(model.features, values[:size], values[size:].reshape(2, 2))
+    return Model(model.features, values[:size], values[size:].reshape(2, 2, 2))
 
 
 @cache

@@ -146,8 +146,9 @@ def nearest(
     Columns: ``query_id``, ``rank`` from 1, ``key`` and ``score``, the Euclidean
     distance; ties go to the smaller key. A block in which too few codes lie
     within the radius is searched further out, so only a small table gives fewer rows.
-    Rows take no part without a key, or with a vector that is null, zero, not finite
-    throughout or not of the most common length. Repeated rows are rows of their own.
+    Rows take no part without a key, or with a vector that is null, zero or not finite
+    throughout. Vectors of different lengths have no distance: each length is searched by
+    itself. Repeated rows are rows of their own.
     """
     spark = vectors.sparkSession
     sound = (F.size(vector) > 0) & F.forall(vector, lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
@@ -156,16 +157,20 @@ def nearest(
         F.monotonically_increasing_id().alias("row"), F.col(key).cast("long").alias("key"), F.col(vector).alias("vector"),
         F.coalesce(is_query, F.lit(False)).alias("asked")), "vectors")
     lengths = rows.groupBy(F.size("vector").alias("length")).agg(F.count(F.lit(1)).alias("n"), F.count_if("asked").alias("asked"))
-    common = lengths.orderBy(F.desc("n"), "length").first()
-    result = f"query_id long, rank int, {key} long, score double"
-    if common is None:
-        return spark.createDataFrame([], result)
-    rows = rows.filter(F.size("vector") == common["length"])
-    chance = min(1.0, 1.2 * SAMPLE_ROWS / common["n"])
+    found = spark.createDataFrame([], "query_id long, rank int, found long, score double")
+    for length, n, asked in lengths.filter("asked > 0 AND n > 1").orderBy("length").collect():
+        alike = rows if n == rows.count() else rows.filter(F.size("vector") == length)
+        found = found.unionByName(_nearest_alike(alike, length, n, asked, neighbours, recall))
+    return found.withColumnRenamed("found", key)
+
+
+def _nearest_alike(rows: DataFrame, length: int, n: int, n_queries: int, neighbours: int, recall: float) -> DataFrame:
+    """The nearest rows among ``n`` staged ones whose vectors all have one ``length``."""
+    chance = min(1.0, 1.2 * SAMPLE_ROWS / n)
     drawn = F.pmod(F.xxhash64("row"), F.lit(1_000_000_007)) < F.lit(int(chance * 1_000_000_007))
     codes = learn_codes(_matrix(rows.filter(drawn).select("vector").limit(SAMPLE_ROWS).toArrow()["vector"]), neighbours, recall)
 
-    n_blocks, n_asked = _blocks(common["n"] * common["length"], BLOCK_VALUES), _blocks(common["asked"], BLOCK_QUERIES)
+    n_blocks, n_asked = _blocks(n * length, BLOCK_VALUES), _blocks(n_queries, BLOCK_QUERIES)
     dealt = lambda parts: F.pmod(F.xxhash64("row", F.lit(1)), F.lit(parts))
     every = lambda parts: F.explode(F.sequence(F.lit(0).cast("long"), F.lit(parts - 1).cast("long")))
     # Both sides come from one table, and Spark tells their columns apart by name only.
@@ -177,7 +182,7 @@ def nearest(
         _search(codes, neighbours), "own long, query_id long, found long, score double")
     by_distance = Window.partitionBy("own").orderBy("score", "found")
     ranked = found.withColumn("rank", F.row_number().over(by_distance)).filter(F.col("rank") <= neighbours)
-    return ranked.select("query_id", "rank", F.col("found").alias(key), "score")
+    return ranked.select("query_id", "rank", "found", "score")
 
 
 def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
