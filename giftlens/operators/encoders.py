@@ -49,6 +49,21 @@ def leave_one_out(
     return joined.withColumn(out, code).drop("_loo_s", "_loo_n")
 
 
+def category_statistics(df: DataFrame, category: str, target: str = TARGET) -> DataFrame:
+    """Per non-null category, the sum, number and median of its non-null targets."""
+    return df.where(F.col(category).isNotNull()).groupBy(category).agg(
+        F.sum(target).alias("_sum"), F.count(target).alias("_n"), F.median(target).alias("_median"))
+
+
+def with_target_codes(
+    df: DataFrame, statistics: DataFrame, category: str, loo: str, median: str, prior: float | None, target: str = TARGET
+) -> DataFrame:
+    """``df`` with the codes of ``leave_one_out`` and ``median_target`` for ``category``, from its ``category_statistics``, by one join."""
+    others = (F.col("_sum") - F.col(target)) / (F.col("_n") - F.lit(1))
+    codes = {loo: F.when(F.col("_n") >= 2, others).otherwise(F.lit(prior).cast("double")), median: F.col("_median")}
+    return attach_lookup(df, statistics, category).withColumns(codes).drop("_sum", "_n", "_median")
+
+
 def noise_factor(seed: int, stream: str, *keys: str, sigma: float = LOO_NOISE_SIGMA) -> Column:
     """``1 + sigma * z`` with ``z`` standard normal, repeatable per row key."""
     return F.lit(1.0) + F.lit(sigma) * hashed_normal(seed, stream, *keys)

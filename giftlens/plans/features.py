@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from giftlens.functions.cleaning import campaign_clean, payment_clean
-from giftlens.operators.encoders import TARGET, global_mean, leave_one_out, median_target, with_noise
+from giftlens.operators.encoders import TARGET, category_statistics, global_mean, with_noise, with_target_codes
 from giftlens.operators.history import with_calendar, with_history
 from giftlens.operators.ledger import LINE_COLUMNS, MIN_AMOUNT, donor_days
 from giftlens.plans.materialize import materialize
@@ -74,13 +74,12 @@ def add_encodings(history: DataFrame, seed: int = 42, noise: bool = True) -> Dat
     """Leave-one-out (with repeatable noise) and median target codes for
     campaign and payment channel; the target is days until the next gift."""
     prior = global_mean(history, TARGET)
-    out = leave_one_out(history, "campaign_clean", "campaign_looe", prior=prior)
-    out = leave_one_out(out, "payment_clean", "payment_looe", prior=prior)
-    if noise:
-        out = with_noise(out, ["campaign_looe", "payment_looe"], seed=seed)
-    out = median_target(out, "campaign_clean", "campaign_bte")
-    out = median_target(out, "payment_clean", "payment_bte")
-    return out
+    out = history
+    for name in ("campaign", "payment"):
+        # Taken from the history itself, so that the first join is not repeated for the second one's statistics.
+        statistics = category_statistics(history, f"{name}_clean")
+        out = with_target_codes(out, statistics, f"{name}_clean", f"{name}_looe", f"{name}_bte", prior)
+    return with_noise(out, ["campaign_looe", "payment_looe"], seed=seed) if noise else out
 
 
 def donation_features(
@@ -98,3 +97,14 @@ def donation_features(
     """
     history = materialize(donor_history(ledger, monthly_rule, line=line), "donor_history", materialize_root)
     return add_encodings(history, seed=seed, noise=noise).select(*feature_columns(line))
+
+
+def save_donor_days(ledger: DataFrame, table: str, buckets: int) -> DataFrame:
+    """Keep the ledger's donor-days as the catalog table ``table``, in ``buckets`` by donor and in date order, and return it.
+
+    Windows, profiles and joins by donor read such a table without moving its rows: pass it to ``history_of_days``.
+    A table of that name must not exist yet.
+    """
+    days = donor_days(ledger).repartition(buckets, "donor_id")
+    days.write.bucketBy(buckets, "donor_id").sortBy("donor_id", "donation_date").saveAsTable(table, format="parquet")
+    return ledger.sparkSession.table(table)

@@ -75,3 +75,19 @@ def test_a_cluster_needs_a_shared_folder():
 
     with pytest.raises(ValueError, match="checkpoint"):
         shared_root(Session)
+
+
+def test_stored_donor_days_need_no_shuffle_by_donor(spark, sf001):
+    import uuid
+
+    from giftlens.jobs.ledger import read_ledger
+    from giftlens.operators.profiles import aggregate_by_donor, amount_columns
+    from giftlens.plans.features import donor_history, history_of_days, save_donor_days
+
+    ledger = read_ledger(spark, sf001)
+    days = save_donor_days(ledger, f"days_{uuid.uuid4().hex[:8]}", 4)
+    stored, direct = history_of_days(days), donor_history(ledger)
+    for plan in (stored, aggregate_by_donor(stored, amount_columns())):
+        assert "Exchange" not in plan._jdf.queryExecution().executedPlan().toString()
+    columns = [c for c in direct.columns if not c.startswith("prev_money")]
+    assert stored.select(columns).exceptAll(direct.select(columns)).isEmpty() and stored.count() == direct.count()
