@@ -30,10 +30,8 @@ def merge_feed(spark: SparkSession, background: DataFrame, updates: DataFrame, t
     earlier = applied.read()
     applied.write(winning_changes(updates if earlier is None else updates.select(earlier.columns).unionByName(earlier)))
     merged, conflicts = merge_background(background, applied.read())
-    conflicts.write.mode("overwrite").parquet(f"{table_root}/conflicts")
-    store = TableStore(spark, f"{table_root}/table")
-    store.write(merged)
-    return store.read()
+    write_version(conflicts, f"{table_root}/conflicts")
+    return write_version(merged, f"{table_root}/table")
 
 
 def background_merge(spark: SparkSession, data_dir: str, table_root: str | None = None) -> DataFrame:

@@ -14,7 +14,7 @@ from giftlens.jobs.sql_fragments import payment_clean as sql_payment_clean
 from giftlens.jobs.sql_fragments import strip as sql_strip
 from giftlens.operators import ledger as L
 from giftlens.sources.schemas import DONATIONS_SCHEMA, DONORS_SCHEMA
-from giftlens.sources.storage import work_dir
+from giftlens.sources.storage import work_dir, write_version
 from giftlens.sources.tables import read_table
 
 
@@ -120,19 +120,17 @@ def load_inputs(spark: SparkSession, data_dir: str, table_root: str | None = Non
     """Every ledger line, typed, with its parsed date and reject reason.
 
     Both tables are bound to declared schemas (a missing or mistyped column
-    fails here). Under ``table_root`` the lines are written once, usable and
-    rejected ones to folders of their own (``ledger/usable=true`` and
-    ``=false``), and ``repeated_background_ids`` lists donors found on more than one background row.
+    fails here). Under ``table_root`` the lines are written once to ``ledger``,
+    partitioned by whether they are ``usable``, and ``repeated_background_ids`` lists donors found on more than one background row.
     """
     root = table_root or work_dir(spark, "load_inputs")
-    duplicate_background_ids(read_background(spark, data_dir)).write.mode("overwrite").parquet(f"{root}/repeated_background_ids")
+    write_version(duplicate_background_ids(read_background(spark, data_dir)), f"{root}/repeated_background_ids")
     ledger = L.with_reject_reason(L.with_donation_date(read_ledger(spark, data_dir))).select(
         "row_id", "donor_id", "receipt_id", "date_raw", "donation_date", "amount", "campaign", "payment",
         "reject_reason",
     )
     usable = F.col("reject_reason").isNull().alias("usable")
-    ledger.select("*", usable).write.mode("overwrite").partitionBy("usable").parquet(f"{root}/ledger")
-    return spark.read.schema(ledger.schema).parquet(f"{root}/ledger").drop("usable")
+    return write_version(ledger.select("*", usable), f"{root}/ledger", ["usable"]).drop("usable")
 
 
 def duplicate_background_ids(background: DataFrame) -> DataFrame:
@@ -176,12 +174,9 @@ def ledger_dedup(spark: SparkSession, data_dir: str, table_root: str | None = No
     """
     root = table_root or work_dir(spark, "ledger_dedup")
     ledger = read_ledger(spark, data_dir)
-    L.ledger_repeats(ledger).write.mode("overwrite").parquet(f"{root}/repeats")
-    L.ledger_dedup(ledger).select(
-        "row_id", "donor_id", "receipt_id", "date_raw", "amount", "campaign", "payment", "note", "loaded_at",
-        "copies",
-    ).write.mode("overwrite").parquet(f"{root}/ledger")
-    return spark.read.parquet(f"{root}/ledger")
+    write_version(L.ledger_repeats(ledger), f"{root}/repeats")
+    columns = ["row_id", "donor_id", "receipt_id", "date_raw", "amount", "campaign", "payment", "note", "loaded_at", "copies"]
+    return write_version(L.ledger_dedup(ledger).select(columns), f"{root}/ledger")
 
 
 LEDGER_DEDUP_SQL = """

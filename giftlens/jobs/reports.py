@@ -25,11 +25,11 @@ def lapsed_donors(spark: SparkSession, data_dir: str, days: int = 365) -> DataFr
     One aggregation per donor; the ledger's last gift day is the maximum of
     the per-donor last days, a single value computed on the cluster.
     """
-    per_donor = donor_days(read_ledger(spark, data_dir)).groupBy("donor_id").agg(
+    per_donor = materialize(donor_days(read_ledger(spark, data_dir), carry=()).groupBy("donor_id").agg(
         F.max("donation_date").alias("last_donation_date"),
         F.count(F.lit(1)).alias("freq"),
         F.sum("amount").alias("total_amount"),
-    ).persist()
+    ), "last_gifts")
     end = per_donor.agg(F.max("last_donation_date")).first()[0]
     if end is None:
         return per_donor.select(
@@ -94,9 +94,9 @@ def donor_retention_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
     Works on distinct (donor, year) pairs, a table no larger than donors
     times years; the next-year test is an equi-join on (donor, year + 1).
     """
-    dy = donor_days(read_ledger(spark, data_dir)).select(
+    dy = materialize(donor_days(read_ledger(spark, data_dir), carry=()).select(
         "donor_id", F.year("donation_date").alias("year")
-    ).distinct().persist()
+    ).distinct(), "donor_years")
     nxt = dy.select("donor_id", (F.col("year") - 1).alias("year"), F.lit(1).alias("_next"))
     last_year = dy.agg(F.max("year")).first()[0]
     joined = dy.join(nxt, ["donor_id", "year"], "left")

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from giftlens.plans.features import donation_features
 from giftlens.plans.materialize import materialize
 from giftlens.sources.schemas import LEDGER_WORKBOOKS_SCHEMA
-from giftlens.sources.storage import TableStore, work_dir, write_version
+from giftlens.sources.storage import work_dir, write_version
 from giftlens.sources.tables import read_table
 from giftlens.sources.workbooks import decode_workbooks, first_uploads, split_decoded
 
@@ -26,12 +26,9 @@ def workbook_scan(spark: SparkSession, data_dir: str, table_root: str | None = N
     (by ``file_id``) beside it; decoding happens once.
     """
     root = table_root or work_dir(spark, "workbook_scan")
-    decoded = materialize(decode_workbooks(read_workbooks(spark, data_dir)), "decoded", root)
-    rows, bad = split_decoded(decoded)
-    bad.write.mode("overwrite").parquet(f"{root}/unreadable")
-    store = TableStore(spark, f"{root}/table")
-    store.write(rows)
-    return store.read()
+    rows, bad = split_decoded(materialize(decode_workbooks(read_workbooks(spark, data_dir)), "decoded"))
+    write_version(bad, f"{root}/unreadable")
+    return write_version(rows, f"{root}/table")
 
 
 def features_from_workbooks(workbooks: DataFrame, table_root: str, seed: int = 42) -> DataFrame:

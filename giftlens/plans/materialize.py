@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame
 
 from giftlens.sources.storage import work_dir
@@ -16,6 +18,6 @@ def materialize(df: DataFrame, name: str, root: str | None = None) -> DataFrame:
     lineage.
     """
     spark = df.sparkSession
-    path = f"{root.rstrip('/')}/{name}" if root else work_dir(spark, name)
-    df.write.mode("overwrite").parquet(path)
+    path = f"{root.rstrip('/')}/{name}-{uuid.uuid4().hex[:12]}" if root else work_dir(spark, name)
+    df.write.parquet(path)
     return spark.read.parquet(path)

@@ -151,8 +151,8 @@ class TableStore:
         return version
 
 
-def write_version(df: DataFrame, root: str) -> DataFrame:
+def write_version(df: DataFrame, root: str, partition_by: list[str] | None = None) -> DataFrame:
     """Add ``df`` as the newest version of the table under ``root``, and return the table as written."""
     store = TableStore(df.sparkSession, root)
-    store.write(df)
+    store.write(df, partition_by=partition_by)
     return store.read()

@@ -14,17 +14,18 @@ from giftlens.sources.storage import TableStore, shared_root, write_marker
 
 def test_load_inputs_writes_usable_and_rejected_lines(spark, sf001, scratch):
     rows = load_inputs(spark, sf001, scratch)
-    usable, rejected = (spark.read.parquet(f"{scratch}/ledger/usable={u}") for u in ("true", "false"))
+    ledger = TableStore(spark, f"{scratch}/ledger").read()
+    usable, rejected = (ledger.filter(F.col("usable").cast("boolean") == u) for u in (True, False))
     assert usable.filter("reject_reason is not null").count() == 0 and rejected.filter("reject_reason is null").count() == 0
     assert usable.count() + rejected.count() == rows.count() and rejected.count() > 0
-    repeated = spark.read.parquet(f"{scratch}/repeated_background_ids")
+    repeated = TableStore(spark, f"{scratch}/repeated_background_ids").read()
     donors = spark.read.parquet(f"{sf001}/donors.parquet")
     assert repeated.agg(F.sum(F.col("rows") - 1)).first()[0] == donors.count() - donors.select("donor_id").distinct().count()
 
 
 def test_ledger_dedup_lists_what_it_removed(spark, sf001, scratch):
     kept = ledger_dedup(spark, sf001, scratch)
-    repeats = spark.read.parquet(f"{scratch}/repeats")
+    repeats = TableStore(spark, f"{scratch}/repeats").read()
     lines = spark.read.parquet(f"{sf001}/donations.parquet")
     assert kept.select("row_id").union(repeats.select("row_id")).exceptAll(lines.select("row_id")).count() == 0
     assert kept.count() + repeats.count() == lines.count()
