@@ -174,9 +174,10 @@ def ledger_dedup(spark: SparkSession, data_dir: str, table_root: str | None = No
     """
     root = table_root or work_dir(spark, "ledger_dedup")
     ledger = read_ledger(spark, data_dir)
-    write_version(L.ledger_repeats(ledger), f"{root}/repeats")
     columns = ["row_id", "donor_id", "receipt_id", "date_raw", "amount", "campaign", "payment", "note", "loaded_at", "copies"]
-    return write_version(L.ledger_dedup(ledger).select(columns), f"{root}/ledger")
+    kept = write_version(L.ledger_dedup(ledger).select(columns), f"{root}/ledger")
+    write_version(L.ledger_repeats(ledger, kept), f"{root}/repeats")
+    return kept
 
 
 LEDGER_DEDUP_SQL = """

@@ -56,7 +56,7 @@ def annual_giving_statements(spark: SparkSession, data_dir: str, table_root: str
     root = table_root or work_dir(spark, "annual_statements")
     ledger = read_ledger(spark, data_dir).drop("loaded_at")
     gifts = materialize(with_donation_date(ledger_dedup(ledger)).withColumn("reason", _left_out()), "statement_gifts")
-    double = ledger_repeats(ledger).select("row_id", F.lit("double_entry").alias("reason"))
+    double = ledger_repeats(ledger, gifts).select("row_id", F.lit("double_entry").alias("reason"))
     write_version(gifts.where("reason IS NOT NULL").select("row_id", "reason").unionByName(double), f"{root}/left_out")
     return write_version(statement_lines(gifts.where("reason IS NULL")), f"{root}/table")
 

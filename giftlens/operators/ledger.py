@@ -123,23 +123,16 @@ def ledger_dedup(ledger: DataFrame) -> DataFrame:
     )
 
 
-def ledger_repeats(ledger: DataFrame) -> DataFrame:
+def ledger_repeats(ledger: DataFrame, kept: DataFrame) -> DataFrame:
     """The double-entered lines: each removed ``row_id`` with the ``row_id`` it repeats.
 
-    The kept line per gift comes from an aggregate (combined map-side), then
-    a null-safe join on the gift identity finds the other lines. Only gifts
-    with two lines or more are joined, few enough to be broadcast as a rule. A gift with
-    very many copies is a skewed join key, which adaptive execution splits;
-    no single task has to hold a whole group.
+    ``kept`` is what ``ledger_dedup`` has left of ``ledger``, best as a stored table: only its gifts with two
+    copies or more are joined, by a null-safe join on the gift identity, and Spark then knows that they are few enough to
+    broadcast. A gift with very many copies is no trouble, as no task has to hold a whole group.
     """
-    counted = ledger.groupBy(*GIFT_IDENTITY).agg(F.min("row_id").alias("kept_row_id"), F.count(F.lit(1)).alias("_lines"))
-    kept = counted.where(F.col("_lines") > 1).drop("_lines")
-    cond = [ledger[c].eqNullSafe(kept[c]) for c in GIFT_IDENTITY]
-    return (
-        ledger.join(kept, cond, "inner")
-        .where(ledger["row_id"] != kept["kept_row_id"])
-        .select(ledger["row_id"], kept["kept_row_id"])
-    )
+    twice = kept.where(F.col("copies") > 1).select(F.col("row_id").alias("kept_row_id"), *[F.col(c).alias(f"_{c}") for c in GIFT_IDENTITY])
+    same = [F.col(c).eqNullSafe(F.col(f"_{c}")) for c in GIFT_IDENTITY]
+    return ledger.join(twice, same, "inner").where("row_id != kept_row_id").select("row_id", "kept_row_id")
 
 
 def receipt_reuse(ledger: DataFrame) -> DataFrame:
