@@ -72,7 +72,11 @@ def run_in_parts(make, table, order, root, parts=3):
     at = F.unix_timestamp(F.col(order).cast("timestamp")).cast("double")
     for i in range(parts):
         table.where((at > cuts[i]) & (at <= cuts[i + 1]) if i else at <= cuts[1]).coalesce(1).write.mode("append").parquet(f"{root}/source")
-        make(f"{root}/source", f"{root}/table", f"{root}/checkpoint").start().awaitTermination()
+        stream = make(f"{root}/source", f"{root}/table", f"{root}/checkpoint")
+        stream.start().awaitTermination()
+        for kept in vars(stream).values():
+            if isinstance(kept, KeyedTable) and i == 1:
+                kept.compact()
         if i:  # as if the machine had stopped before the batch was recorded as finished
             for commit in pathlib.Path(f"{root}/checkpoint/commits").glob(f"*{i}*"):
                 commit.unlink()
@@ -126,3 +130,8 @@ def test_sinks_skip_replayed_batches(spark, scratch):
     for batch, n in ((0, 1), (0, 5), (1, 2)):
         table.upsert(batch, spark.range(2 - batch).select("id", F.lit(n).cast("long").alias("n")))
     assert sorted(map(tuple, table.current().collect())) == [(0, 2), (1, 1)]
+    table.compact()
+    assert table.changes().count() == 2 and sorted(map(tuple, table.current().collect())) == [(0, 2), (1, 1)]
+    table.upsert(2, spark.range(1).select("id", F.lit(9).cast("long").alias("n")))
+    table.compact()
+    assert sorted(map(tuple, table.changes().collect())) == [(0, 9, 2), (1, 1, 0)]
