@@ -11,7 +11,6 @@ much smaller donor-day table by donor.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from giftlens.functions.cleaning import campaign_clean, payment_clean
 from giftlens.operators.encoders import TARGET, category_statistics, global_mean, with_noise, with_target_codes
