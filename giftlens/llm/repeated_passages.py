@@ -1,20 +1,21 @@
 """Removal of passages that an earlier document already has.
 
-The corpus is cut into blocks of documents with neighbouring ids, and each
-block is indexed as the sorted set of hashes of its phrases of ``PHRASE_WORDS``
-words. The phrase that starts at each word of a document is then looked up among
-those of earlier documents, and known phrases that overlap or touch are merged
-into one stretch. Phrases count as equal when their hashes are; their words are
-not compared.
-
-Only 64-bit phrase hashes travel between blocks, exchanged by slices of their
-range, so a passage that half of the corpus repeats costs each slice one entry
-per block and not one per document.
+Documents are parsed in the way of relative Lempel-Ziv coding: from left to right
+into factors, stretches of words that a reference text has too. A factor of
+``PHRASE_WORDS`` words or more is a repeat.
+
+The corpus is cut into blocks of documents with neighbouring ids. The reference
+of a document is all that earlier blocks have, and the earlier documents of its
+own block. To keep a block from visiting all others, the phrases of ``PHRASE_WORDS``
+words are first looked up by their hashes, and only passages that some later block
+has too are sent there. Each block lends a phrase to one other, the next that has it,
+so a passage that half of the corpus repeats travels once for each block.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from bisect import bisect_left
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -47,14 +48,47 @@ def phrase_hashes(words: list[bytes]) -> np.ndarray:
     return out ^ (out >> np.uint64(29))
 
 
-def factors(known: np.ndarray) -> list[tuple[int, int]]:
-    """Start and length, in words, of each stretch that known phrases cover."""
-    starts = np.flatnonzero(known)
-    if not len(starts):
-        return []
-    breaks = np.flatnonzero(np.diff(starts) > PHRASE_WORDS)
-    first, last = starts[np.r_[0, breaks + 1]], starts[np.r_[breaks, len(starts) - 1]]
-    return list(zip(first.tolist(), (last - first + PHRASE_WORDS).tolist()))
+def phrases(texts: list[list[bytes]]) -> tuple[np.ndarray, np.ndarray]:
+    """The hash of each phrase of the texts, and its first word, counted through all texts."""
+    hashes = [phrase_hashes(words) for words in texts]
+    starts = np.cumsum([0, *map(len, texts)])
+    places = [np.arange(start, start + len(h)) for start, h in zip(starts.tolist(), hashes)]
+    return np.concatenate([np.zeros(0, np.uint64), *hashes]), np.concatenate([np.zeros(0, np.int64), *places])
+
+
+def agreeing(words: list[bytes], a: int, b: int, most: int) -> int:
+    """How many words from ``a`` on equal those from ``b`` on, up to ``most``."""
+    n, step = 0, PHRASE_WORDS
+    while step and n < most:
+        step = min(step, most - n)
+        if words[a + n : a + n + step] == words[b + n : b + n + step]:
+            n, step = n + step, 2 * step
+        else:
+            # Words that differ lie within this step: halve it until it ends before them.
+            most, step = n + step - 1, step // 2
+    return n
+
+
+def factors(words: list[bytes], starts: list[int], sources: list[int], room: list[int]) -> list[tuple[int, int]]:
+    """Start and end of each stretch that factors cover.
+
+    ``starts`` are the places where a phrase begins that the reference has at
+    ``sources``, with ``room`` words left before either text ends. Each factor is as
+    long as the words agree. The next one begins at the first phrase that
+    reaches over its end, so no repeat at the border of two factors is missed.
+    """
+    found, i = [], 0
+    while i < len(starts):
+        start = starts[i]
+        end = start + agreeing(words, start, sources[i], room[i])
+        if end - start < PHRASE_WORDS:
+            i += 1
+            continue
+        if found and start <= found[-1][1]:
+            start = found.pop()[0]
+        found.append((start, end))
+        i = bisect_left(starts, end - PHRASE_WORDS + 1, i + 1)
+    return found
 
 
 def _packed(hashes: np.ndarray) -> bytes:
@@ -85,51 +119,83 @@ def _index(slices: int, key: str, text: str, block: str):
     return index
 
 
-def _seen_earlier(index: pa.Table) -> pa.Table:
-    """Of one slice, the phrases of each block that some earlier block has."""
+def _loans(index: pa.Table) -> pa.Table:
+    """Of one slice, the phrases that each block lends, and the block that takes each: the next that has it."""
     parts = sorted(zip(index["from_block"].to_pylist(), (_unpacked(x.as_py()) for x in index["phrases"])), key=lambda part: part[0])
     hashes = np.concatenate([x for _, x in parts])
     blocks = np.repeat(np.array([b for b, _ in parts], np.int32), [len(x) for _, x in parts])
     order = np.argsort(hashes, kind="stable")
     hashes, blocks = hashes[order], blocks[order]
-    again = np.r_[False, hashes[1:] == hashes[:-1]]
-    hashes, blocks = hashes[again], blocks[again]
-    order = np.argsort(blocks, kind="stable")
-    numbers, starts = np.unique(blocks[order], return_index=True)
-    found = np.split(hashes[order], starts[1:]) if len(numbers) else []
-    return pa.table({"to_block": pa.array(numbers, pa.int32()), "known": pa.array([_packed(x) for x in found], pa.binary())})
+    again = np.flatnonzero(hashes[1:] == hashes[:-1])
+    order = again[np.argsort(blocks[again], kind="stable")]
+    lenders, first = np.unique(blocks[order], return_index=True)
+    lent = np.split(order, first[1:]) if len(lenders) else []
+    return pa.table({"lender": pa.array(lenders, pa.int32()), "phrases": pa.array([_packed(hashes[x]) for x in lent], pa.binary()),
+                     "takers": pa.array([blocks[x + 1].tobytes() for x in lent], pa.binary())})
+
+
+def _lend(key: str, text: str):
+    def lend(documents: pa.Table, loans: pa.Table) -> pa.Table:
+        """The passages of one block that make up its loans, a row for each passage and taker."""
+        texts = [_words(t.as_py()) for k, t in zip(documents[key], documents[text]) if k.is_valid] if len(loans) else []
+        words = list(chain.from_iterable(texts))
+        hashes, places = phrases(texts)
+        known, first = np.unique(hashes, return_index=True)
+        asked = np.concatenate([np.zeros(0, np.uint64), *(_unpacked(x.as_py()) for x in loans["phrases"])])
+        takers = np.concatenate([np.zeros(0, np.int32), *(np.frombuffer(x.as_py(), np.int32) for x in loans["takers"])])
+        at = places[first[np.searchsorted(known, asked)]]
+        order = np.lexsort((at, takers))
+        at, takers = at[order], takers[order]
+        # Phrases that share a word are of one text.
+        new = np.flatnonzero((np.diff(takers, prepend=-1) != 0) | (np.diff(at, prepend=0) >= PHRASE_WORDS))
+        ends = at[np.r_[new[1:], len(at)] - 1] + PHRASE_WORDS if len(at) else at
+        passages = [b" ".join(words[a:b]) for a, b in zip(at[new].tolist(), ends.tolist())]
+        return pa.table({"taker": pa.array(takers[new], pa.int32()), "passage": pa.array(passages, pa.binary())})
+
+    return lend
 
 
 def _parse(key: str, text: str, block: str):
-    def parse(documents: pa.Table, earlier: pa.Table) -> pa.Table:
+    def parse(documents: pa.Table, borrowed: pa.Table) -> pa.Table:
         """Factors and remaining text of each document of one block."""
-        texts = documents[text]
-        hashes = [phrase_hashes(_words(t.as_py())) if k.is_valid else np.zeros(0, np.uint64) for k, t in zip(documents[key], texts)]
-        every = np.concatenate(hashes) if hashes else np.zeros(0, np.uint64)
-        sizes = [len(x) for x in hashes]
-        known = np.isin(every, np.concatenate([_unpacked(x.as_py()) for x in earlier["known"]])) if len(earlier) else np.zeros(len(every), bool)
-        # Within the block, the smallest id that has a phrase keeps it.
-        ranks = documents[key].combine_chunks().dictionary_encode()
-        places = np.argsort(np.argsort(ranks.dictionary.to_numpy(zero_copy_only=False)))
-        rank = np.repeat([places[i] if i is not None else 0 for i in ranks.indices.to_pylist()], sizes).astype(np.int64)
-        order = np.lexsort((rank, every))
-        first = np.flatnonzero(np.r_[True, every[order][1:] != every[order][:-1]]) if len(every) else np.zeros(0, int)
-        least = np.repeat(rank[order][first], np.diff(np.r_[first, len(every)]))
-        known[order] |= rank[order] > least
-        spans, left, counts = [], [], []
-        for t, k in zip(texts, np.split(known, np.cumsum(sizes)[:-1]) if sizes else []):
-            words, found, kept, at = _words(t.as_py()), factors(k), [], 0
-            for start, length in found:
-                kept += words[at:start]
-                at = start + length
-            counts.append(len(words))
-            spans.append([{"start": a, "length": n} for a, n in found])
-            left.append(b" ".join(kept + words[at:]).decode())
+        keys, own = documents[key].to_pylist(), [_words(t.as_py()) for t in documents[text]]
+        ordered = sorted((i for i, k in enumerate(keys) if k is not None), key=keys.__getitem__)
+        # The borrowed passages and then the documents by key: what is earlier lies further left.
+        texts = [p.as_py().split() for p in borrowed["passage"]]
+        lent = len(texts)
+        texts += [own[i] for i in ordered]
+        words = list(chain.from_iterable(texts))
+        bounds = np.cumsum([0, *map(len, texts)])
+        # A document's reference ends where the first one with its key begins.
+        reference = bounds[:-1].copy()
+        for n in range(lent + 1, len(texts)):
+            if keys[ordered[n - lent]] == keys[ordered[n - lent - 1]]:
+                reference[n] = reference[n - 1]
+        reference[:lent] = 0
+        hashes, places = phrases(texts)
+        _, first, which = np.unique(hashes, return_index=True, return_inverse=True)
+        sources = places[first][which]
+        home = np.searchsorted(bounds, places, side="right") - 1
+        hit = np.flatnonzero(sources < reference[home])
+        starts, sources, home = places[hit], sources[hit], home[hit]
+        room = np.minimum(bounds[home + 1] - starts, bounds[np.searchsorted(bounds, sources, side="right")] - sources)
+        cuts = np.searchsorted(home, np.arange(lent, len(texts) + 1)).tolist()
+        spans, left = [[] for _ in own], [b" ".join(w).decode() for w in own]
+        for n, i in enumerate(ordered):
+            a, b = cuts[n], cuts[n + 1]
+            if a == b:
+                continue
+            begin, kept, at = int(bounds[lent + n]), [], 0
+            for start, end in factors(words, starts[a:b].tolist(), sources[a:b].tolist(), room[a:b].tolist()):
+                spans[i].append({"start": start - begin, "length": end - start})
+                kept += own[i][at : start - begin]
+                at = end - begin
+            left[i] = b" ".join(kept + own[i][at:]).decode()
         out = documents.drop_columns([block])
-        for name, values in (("n_words", pa.array(counts, pa.int64())), ("left", pa.array(left, pa.string())),
-                             ("spans", pa.array(spans, pa.list_(pa.struct([("start", pa.int64()), ("length", pa.int64())]))))):
+        for name, values in (("n_words", pa.array(map(len, own), pa.int64())), ("kept_text", pa.array(left, pa.string())),
+                             ("repeats", pa.array(spans, pa.list_(pa.struct([("start", pa.int64()), ("length", pa.int64())]))))):
             out = out.append_column(name, values)
-        return out.rename_columns([*documents.drop_columns([block]).column_names, "n_words", "kept_text", "repeats"])
+        return out
 
     return parse
 
@@ -138,9 +204,9 @@ def find_repeats(documents: DataFrame, key: str = "doc_id", text: str = "text")
     """``documents`` with ``n_words``, ``kept_text`` and ``repeats``.
 
     ``repeats`` lists the stretches of words (``start``, ``length``) covered by
-    phrases that also start in a document with a smaller key; ``kept_text`` is the
-    other words, joined by one space. Documents that share a key don't count as
-    earlier than each other. One without a key is left whole and takes nothing from others.
+    phrases that a document with a smaller key, which is a number, has too;
+    ``kept_text`` is the other words, joined by one space. Documents that share a key don't
+    count as earlier than each other. One without a key is left whole and takes nothing from others.
     Raises ``ValueError`` where ``documents`` has one of the three names already.
     """
     if taken := {"n_words", "kept_text", "repeats"} & {c.lower() for c in documents.columns}:
@@ -156,10 +222,11 @@ def find_repeats(documents: DataFrame, key: str = "doc_id", text: str = "text")
     spread = F.pmod(F.xxhash64(text), F.lit(len(splits) - 1))
     blocks = bucketed.withColumn(block, F.when(F.col(key).isNull(), spread).otherwise(F.col(block)).cast("int")).drop(place)
     index = blocks.groupBy(block).applyInArrow(_index(parts, key, text, block), "slice int, from_block int, phrases binary")
-    earlier = index.groupBy("slice").applyInArrow(_seen_earlier, "to_block int, known binary")
+    loans = index.groupBy("slice").applyInArrow(_loans, "lender int, phrases binary, takers binary")
+    lent = blocks.groupBy(block).cogroup(loans.groupBy("lender")).applyInArrow(_lend(key, text), "taker int, passage binary")
     out = T.StructType([*documents.schema.fields, *T._parse_datatype_string(
         "n_words long, kept_text string, repeats array<struct<start: long, length: long>>").fields])
-    return blocks.groupBy(block).cogroup(earlier.groupBy("to_block")).applyInArrow(_parse(key, text, block), out)
+    return blocks.groupBy(block).cogroup(lent.groupBy("taker")).applyInArrow(_parse(key, text, block), out)
 
 
 def remove_repeats(documents: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:

@@ -13,6 +13,7 @@ import tiktoken
 from pyspark.sql import functions as F
 
 from giftlens.llm import byte_bpe, html_text, near_duplicates, quality_rules, sharding, url_filter, vector_search
+from giftlens.llm.repeated_passages import find_repeats
 from giftlens.llm.staging import tokenizer_file
 
 
@@ -137,3 +138,21 @@ def test_stored_documents_as_tokens_and_fingerprints(spark, corpus):
         assert (r.n_tokens, r.ids_sha256, r.decoded_sha256) == (len(ids), digest(" ".join(map(str, ids)).encode()), digest(text.encode()))
     groups = {r.doc_id: r for r in near_duplicates.near_duplicate_documents(spark, folder).collect()}
     assert groups[3].component_id == 2 and groups[1].component_id == 0 and groups[0].fingerprint == "0" * 16 and len(groups) == len(texts)
+
+
+def test_repeats_equal_plain_search_where_passages_are_cut_and_joined(spark):
+    rng = random.Random(8)
+    parts = [[f"w{rng.randrange(400)}" for _ in range(rng.randrange(3, 40))] for _ in range(12)]
+    rows = []
+    for key in range(150):
+        words = [w for _ in range(rng.randrange(6)) for part in [rng.choice(parts)] for w in part[rng.randrange(3) : len(part) - rng.randrange(3)]]
+        rows.append((key // 2 if key < 40 else key, words))
+    first = {}
+    for key, words in sorted(rows, key=lambda row: row[0]):
+        for k in range(len(words) - 12):
+            first.setdefault(tuple(words[k : k + 13]), key)
+    expected = sorted((key, sorted({k + j for k in range(len(words) - 12) if first[tuple(words[k : k + 13])] < key for j in range(13)}))
+                      for key, words in rows)
+    documents = spark.createDataFrame([(key, " ".join(words)) for key, words in rows], "doc_id long, text string")
+    found = sorted((r.doc_id, [s.start + j for s in r.repeats for j in range(s.length)]) for r in find_repeats(documents).collect())
+    assert found == expected and sum(len(gone) for _, gone in expected) > 1000
