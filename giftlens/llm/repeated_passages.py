@@ -29,7 +29,9 @@ from giftlens.llm.staging import fresh_name, read
 
 PHRASE_WORDS = 13
 #: Text in a block and, at about a phrase per six bytes, behind a slice of the index; both are held in memory by one task.
-BLOCK_BYTES = 12_000_000
+BLOCK_BYTES = 8_000_000
+#: Blocks are cut to equal numbers of pieces of this size, so that a run of long texts is spread over several.
+PIECE_BYTES = 1_000
 
 _FACTOR = np.uint64(0x9E3779B97F4A7C15)
 
@@ -175,9 +177,11 @@ def _parse(key: str, text: str, block: str):
         hashes, places = phrases(texts)
         _, first, which = np.unique(hashes, return_index=True, return_inverse=True)
         sources = places[first][which]
-        home = np.searchsorted(bounds, places, side="right") - 1
-        hit = np.flatnonzero(sources < reference[home])
-        starts, sources, home = places[hit], sources[hit], home[hit]
+        again = sources < places
+        starts, sources = places[again], sources[again]
+        home = np.searchsorted(bounds, starts, side="right") - 1
+        hit = sources < reference[home]
+        starts, sources, home = starts[hit], sources[hit], home[hit]
         room = np.minimum(bounds[home + 1] - starts, bounds[np.searchsorted(bounds, sources, side="right")] - sources)
         cuts = np.searchsorted(home, np.arange(lent, len(texts) + 1)).tolist()
         spans, left = [[] for _ in own], [b" ".join(w).decode() for w in own]
@@ -214,7 +218,9 @@ def find_repeats(documents: DataFrame, key: str = "doc_id", text: str = "text")
     spark = documents.sparkSession
     size = documents.agg(F.sum(F.octet_length(text))).first()[0] or 0
     parts = max(int(spark.conf.get("spark.sql.shuffle.partitions")), -(-size // BLOCK_BYTES))
-    cuts = documents.agg(F.percentile_approx(F.col(key).cast("double"), [i / parts for i in range(1, parts)] or [0.5], 20 * parts)).first()[0]
+    pieces = F.coalesce(F.octet_length(text) / PIECE_BYTES, F.lit(0)).cast("int") + 1
+    places = documents.select(F.explode(F.array_repeat(F.col(key).cast("double"), pieces)).alias("place"))
+    cuts = places.agg(F.percentile_approx("place", [i / parts for i in range(1, parts)] or [0.5], 20 * parts)).first()[0]
     block, place = fresh_name(documents, "block"), fresh_name(documents, "place")
     splits = [-float("inf"), *sorted(set(cuts or [0.0])), float("inf")]
     bucketed = Bucketizer(splits=splits, inputCol=place, outputCol=block).transform(
