@@ -1,8 +1,9 @@
 """Judging pages by their address alone.
 
-Rules for hosts and paths come first; other addresses are searched for the
-terms of a weighted vocabulary in one pass, whatever its size. A strict term is
-enough to reject an address, soft ones only together.
+Rules for hosts and paths come first. An address looks up its own host and the
+domains above it, so a long list of rules costs no more than a short one. Other
+addresses are searched for the terms of a weighted vocabulary in one pass, whatever
+its size. A strict term is enough to reject an address, soft ones only together.
 """
 
 from __future__ import annotations
@@ -14,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from giftlens.llm.staging import read
+from giftlens.llm.staging import fresh_name, read
 
 #: Host (with all its subdomains), start of the path, verdict.
 RULES = (
@@ -43,26 +44,52 @@ def url_parts(url: Column) -> tuple[Column, Column]:
 
 
 def _hits(vocabulary: dict[str, int]):
-    @F.arrow_udf("array<string>")
+    @F.arrow_udf("terms array<string>, weight int")
     def hits(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         automaton = ahocorasick.Automaton()
         for term in vocabulary:
             automaton.add_word(term.lower(), term)
         automaton.make_automaton()
         for urls in batches:
-            rows = []
+            terms, weights = [], []
             for url in urls:
                 text, found = (url.as_py() or "").lower(), set()
                 for last, term in automaton.iter(text):
                     around = text[max(0, last - len(term)) : last - len(term) + 1] + text[last + 1 : last + 2]
                     if not any(c.isalnum() for c in around):
                         found.add(term)
-                rows.append(sorted(found))
-            yield pa.array(rows, pa.list_(pa.string()))
+                terms.append(sorted(found))
+                weights.append(sum(map(vocabulary.__getitem__, found)))
+            yield pa.StructArray.from_arrays([pa.array(terms, pa.list_(pa.string())), pa.array(weights, pa.int32())], ["terms", "weight"])
 
     return hits
 
 
+def longest_rule(rules: dict[str, list[tuple[str, str]]], host: str, path: str) -> tuple[str | None, str | None]:
+    """The longest rule that fits an address, and its verdict, from ``rules`` by host; both None if none fits."""
+    best, verdict, dot = None, None, True
+    while dot:
+        for start, decision in rules.get(host, ()):
+            if path.startswith(start) and (best is None or len(host + start) > len(best)):
+                best, verdict = host + start, decision
+        _, dot, host = host.partition(".")
+    return best, verdict
+
+
+def _ruling(rules):
+    by_host: dict[str, list[tuple[str, str]]] = {}
+    for host, start, decision in rules:
+        by_host.setdefault(host, []).append((start, decision))
+
+    @F.arrow_udf("rule string, verdict string")
+    def ruling(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
+        for hosts, paths in batches:
+            found = [longest_rule(by_host, host, path) for host, path in zip(hosts.to_pylist(), paths.to_pylist())]
+            yield pa.StructArray.from_arrays([pa.array([f[i] for f in found], pa.string()) for i in (0, 1)], ["rule", "verdict"])
+
+    return ruling
+
+
 def judge_urls(pages: DataFrame, url: str = "url", rules=RULES, vocabulary: dict[str, int] | None = None) -> DataFrame:
     """``pages`` with ``host``, ``path``, ``rule``, ``terms``, ``weight`` and ``verdict`` (columns of these names are replaced).
 
@@ -71,19 +98,14 @@ def judge_urls(pages: DataFrame, url: str = "url", rules=RULES, vocabulary: dict
     distinct ``terms`` weigh ``REJECT_WEIGHT`` or more. A term counts only where
     neither letter nor digit touches it. Null addresses are allowed.
     """
-    vocabulary = VOCABULARY if vocabulary is None else vocabulary
     host, path = url_parts(F.col(url))
-    out = pages.withColumns({"terms": _hits(vocabulary)(F.col(url)), "host": host, "path": path})
-    rule = verdict = None
-    for name, start, decision in sorted(rules, key=lambda r: -len(r[0] + r[1])):
-        fits = ((F.col("host") == name) | F.endswith("host", F.lit("." + name))) & F.startswith("path", F.lit(start))
-        rule = F.when(fits, name + start) if rule is None else rule.when(fits, name + start)
-        verdict = F.when(fits, decision) if verdict is None else verdict.when(fits, decision)
-    weights = F.create_map(*[F.lit(x) for pair in vocabulary.items() for x in pair]) if vocabulary else F.lit(None)
-    weight = F.aggregate("terms", F.lit(0), lambda total, t: total + (weights[t] if vocabulary else 0))
-    out = out.withColumns({"weight": weight, "rule": F.lit(None).cast("string") if rule is None else rule})
-    by_terms = F.when(F.col("weight") >= REJECT_WEIGHT, "block").otherwise("allow")
-    return out.withColumn("verdict", by_terms if verdict is None else F.coalesce(verdict, by_terms))
+    hits, ruling = fresh_name(pages, "hits"), fresh_name(pages, "ruling")
+    out = pages.withColumn(hits, _hits(VOCABULARY if vocabulary is None else vocabulary)(F.col(url)))
+    out = out.withColumns({"host": host, "path": path}).withColumn(ruling, _ruling(rules)(F.col("host"), F.col("path")))
+    by_terms = F.when(F.col(hits)["weight"] >= REJECT_WEIGHT, "block").otherwise("allow")
+    return out.withColumns({
+        "rule": F.col(ruling)["rule"], "terms": F.col(hits)["terms"], "weight": F.col(hits)["weight"],
+        "verdict": F.coalesce(F.col(ruling)["verdict"], by_terms)}).drop(hits, ruling)
 
 
 def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -156,3 +156,16 @@ def test_repeats_equal_plain_search_where_passages_are_cut_and_joined(spark):
     documents = spark.createDataFrame([(key, " ".join(words)) for key, words in rows], "doc_id long, text string")
     found = sorted((r.doc_id, [s.start + j for s in r.repeats for j in range(s.length)]) for r in find_repeats(documents).collect())
     assert found == expected and sum(len(gone) for _, gone in expected) > 1000
+
+
+def test_long_rule_lists_and_own_vocabularies(spark):
+    rules = [(f"host{i}.test", "/", "block") for i in range(5000)]
+    rules += [("test", "/a/long/path/", "allow"), ("host7.test", "/a/", "allow"), ("sub.host7.test", "/", "block")]
+    urls = ["http://host7.test/", "http://host7.test/a/b", "http://sub.host7.test/a/b", "http://x.host8.test/a/long/path/b", "http://myhost8.test/",
+            "http://other.test/red-blue", "http://other.test/red-red", "http://other.test/red-blue", None, "host7.test/"]
+    pages = spark.createDataFrame([(i, u, "kept") for i, u in enumerate(urls)], "page_id long, url string, hits string")
+    judged = url_filter.judge_urls(pages, rules=rules, vocabulary={"red": 1, "blue": 1}).orderBy("page_id").collect()
+    assert [(r.rule, r.verdict, r.weight) for r in judged] == [
+        ("host7.test/", "block", 0), ("host7.test/a/", "allow", 0), ("sub.host7.test/", "block", 0), ("test/a/long/path/", "allow", 0), (None, "allow", 0),
+        (None, "block", 2), (None, "allow", 1), (None, "block", 2), (None, "allow", 0), (None, "allow", 0)]
+    assert {r.hits for r in judged} == {"kept"}
