@@ -28,9 +28,9 @@ BITS = 64
 SAMPLE_ROWS = 10_000
 #: Share of true neighbours that the radius must take in, measured on the sample.
 RECALL = 0.97
-#: Components in a block of vectors, and queries in a block of queries.
+#: Components in a block of vectors, and in a block of queries. All vectors travel once for each block of queries, so these are larger.
 BLOCK_VALUES = 1_000_000
-BLOCK_QUERIES = 4_000
+QUERY_VALUES = 4_000_000
 
 #: The 256 byte values, those with fewer bits first, and how many have at most 0, 1, ... 8 bits.
 _FLIPS = np.array(sorted(range(256), key=int.bit_count), np.uint8)
@@ -170,7 +170,7 @@ def _nearest_alike(rows: DataFrame, length: int, n: int, n_queries: int, neighbo
     drawn = F.pmod(F.xxhash64("row"), F.lit(1_000_000_007)) < F.lit(int(chance * 1_000_000_007))
     codes = learn_codes(_matrix(rows.filter(drawn).select("vector").limit(SAMPLE_ROWS).toArrow()["vector"]), neighbours, recall)
 
-    n_blocks, n_asked = _blocks(n * length, BLOCK_VALUES), _blocks(n_queries, BLOCK_QUERIES)
+    n_blocks, n_asked = _blocks(n * length, BLOCK_VALUES), _blocks(n_queries * length, QUERY_VALUES)
     dealt = lambda parts: F.pmod(F.xxhash64("row", F.lit(1)), F.lit(parts))
     every = lambda parts: F.explode(F.sequence(F.lit(0).cast("long"), F.lit(parts - 1).cast("long")))
     # Both sides come from one table, and Spark tells their columns apart by name only.
