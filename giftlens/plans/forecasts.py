@@ -18,6 +18,7 @@ from pyspark.sql.window import Window
 from giftlens.operators.encoders import CategoryCodes
 from giftlens.operators.history import donor_order
 from giftlens.operators.imputation import TREE_MIN_PARTITIONS, training_partitions
+from giftlens.plans.materialize import materialize
 from giftlens.sources.storage import path_exists
 
 CATEGORIES = ("campaign_clean", "payment_clean")
@@ -39,7 +40,8 @@ class GiftForecast:
     def fit(cls, rows: DataFrame, inputs: list[str], target: str, seed: int = 42, trees: int = 40, depth: int = 9) -> GiftForecast:
         """Learn ``target`` from the rows that have one. ``rows`` hold ``donor_id``, ``inputs`` and perhaps some of ``CATEGORIES``."""
         known = rows.where(F.col(target) < float("inf"))
-        codes = CategoryCodes.fit(known, [c for c in CATEGORIES if c in rows.columns], target)
+        fitted = CategoryCodes.fit(known, [c for c in CATEGORIES if c in rows.columns], target)
+        codes = CategoryCodes(materialize(fitted.table, "category_codes"))
         coded, names = cls(inputs, codes, None)._coded(known)
         n = known.count()
         if not n:
