@@ -3,6 +3,7 @@
 from pyspark.sql import functions as F
 
 from giftlens.operators.encoders import category_statistics, median_target, with_target_codes
+from giftlens.operators.ledger import receipt_reuse
 
 
 def test_large_table_is_not_shuffled_for_category_codes(spark, scratch):
@@ -23,3 +24,13 @@ def test_large_table_is_not_shuffled_for_category_codes(spark, scratch):
             assert coded.where("bte IS NOT NULL").count() == 50_000
     finally:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", broadcast)
+
+
+def test_dates_are_counted_for_reused_receipts_only(spark):
+    lines = [(1, "A", "109/01/01"), (1, "A", "109/01/01"), (1, "A", "109/02/01"), (1, "A", "110/01/05"), (1, "B", "109/01/01"),
+             (1, "B", "109/01/01"), (2, "A", "109/01/01"), (2, "C", "109/03/01"), (2, "C", None), (None, "A", "109/04/01"), (3, None, "109/05/01")]
+    found = receipt_reuse(spark.createDataFrame(lines, "donor_id long, receipt_id string, date_raw string"))
+    assert [(*r[:4], str(r[4]), str(r[5])) for r in found.collect()] == [(1, "A", 3, 4, "2020-01-01", "2021-01-05")]
+    # Lines meet the reused receipts before any grouping by date.
+    plan = found._jdf.queryExecution().optimizedPlan().toString()
+    assert "Join Inner" in plan and "Aggregate" not in plan.partition("Join Inner")[2]
