@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from giftlens.jobs import changes, features, forecasts, imputation, segments, statements
 from giftlens.jobs.ledger import read_ledger
 from giftlens.operators.changes import labels_as_of
+from giftlens.operators.imputation import training_partitions
 from giftlens.operators.segments import HABITS, DonorSegments, fit_segments
 from giftlens.plans.forecasts import GAP_INPUTS, GiftForecast
 from giftlens.sources.schemas import DONATIONS_SCHEMA, DONOR_UPDATES_SCHEMA, DONORS_SCHEMA
@@ -165,3 +166,7 @@ def test_lines_recorded_later_leave_snapshots_alone(spark, sf001):
     shots = [statements.month_snapshots(x).where("as_of <= '2021-06-30'").drop("days_to_next") for x in (ledger, known)]
     key = lambda df: sorted(tuple(round(x, 4) if isinstance(x, float) else x for x in r) for r in df.collect())
     assert key(shots[0]) == key(shots[1])
+
+
+def test_training_rows_are_never_gathered_before_they_are_dealt_out():
+    assert training_partitions(120_000) == 3 and training_partitions(10**9) == 200
