@@ -10,6 +10,7 @@ from pyspark.sql.window import Window
 
 from giftlens.jobs.ledger import read_ledger
 from giftlens.jobs.sql_fragments import GIFTS_CTE
+from giftlens.operators.history import whole_donors
 from giftlens.operators.ledger import ledger_dedup, ledger_repeats, surviving_gifts, with_donation_date
 from giftlens.plans.materialize import materialize
 from giftlens.sources.storage import work_dir, write_version
@@ -89,7 +90,7 @@ def month_snapshots(ledger: DataFrame, first: dt.date = FIRST_MONTH, last: dt.da
     start, end = (d.year * 12 + d.month - 1 for d in (first, last))
     gifts = surviving_gifts(ledger)
     known = _month(F.greatest("donation_date", F.col("loaded_at").cast("date")))
-    counts = gifts.groupBy(*DAY, known.alias("known"), "amount").agg(F.count(F.lit(1)).alias("n"))
+    counts = whole_donors(gifts.groupBy(*DAY, known.alias("known"), "amount").agg(F.count(F.lit(1)).alias("n")), ledger.count())
     so_far = Window.partitionBy(*DAY).orderBy("known").rangeBetween(Window.unboundedPreceding, 0)
     versions = counts.select(*DAY, "known", F.percentile("amount", F.lit(0.5), F.col("n")).over(so_far).alias("amount")).distinct()
     until = F.coalesce(F.lead("known").over(Window.partitionBy(*DAY).orderBy("known")) - 1, F.lit(end))
@@ -103,7 +104,7 @@ def month_snapshots(ledger: DataFrame, first: dt.date = FIRST_MONTH, last: dt.da
     snapshots = spread.groupBy("donor_id", "month").agg(
         F.sum("n").alias("freq"), F.max("latest").alias("last_donation_date"), F.sum("amount").alias("total_amount"),
         F.coalesce(F.sum(F.when(F.col("month") <= F.col("in_year"), F.col("amount"))), F.lit(0.0)).alias("year_amount"))
-    firsts = gifts.groupBy("donor_id", _month("donation_date").alias("month")).agg(F.min("donation_date").alias("first_day"))
+    firsts = counts.groupBy("donor_id", _month("donation_date").alias("month")).agg(F.min("donation_date").alias("first_day"))
     later = Window.partitionBy("donor_id").orderBy("month").rangeBetween(1, Window.unboundedFollowing)
     both = snapshots.unionByName(firsts, allowMissingColumns=True).withColumn("next_day", F.min("first_day").over(later))
     as_of = F.last_day(F.make_date(F.floor(F.col("month") / 12).cast("int"), (F.col("month") % 12 + 1).cast("int"), F.lit(1)))

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from giftlens.jobs import changes, features, forecasts, imputation, segments, statements
 from giftlens.jobs.ledger import read_ledger
+from giftlens.operators import history
 from giftlens.operators.changes import labels_as_of
 from giftlens.operators.imputation import training_partitions
 from giftlens.operators.segments import HABITS, DonorSegments, fit_segments
@@ -168,5 +169,11 @@ def test_lines_recorded_later_leave_snapshots_alone(spark, sf001):
     assert key(shots[0]) == key(shots[1])
 
 
+def test_tasks_of_snapshots_never_grow_with_the_ledger(spark, sf001, monkeypatch):
+    monkeypatch.setattr(history, "ROWS_PER_TASK", 1000)
+    ledger = read_ledger(spark, sf001)
+    assert statements.month_snapshots(ledger).rdd.getNumPartitions() == -(-ledger.count() // 1000)
+
+
 def test_training_rows_are_never_gathered_before_they_are_dealt_out():
     assert training_partitions(120_000) == 3 and training_partitions(10**9) == 200
