@@ -8,9 +8,10 @@ from pyspark.sql.window import Window
 
 from giftlens.functions.cleaning import campaign_clean, payment_clean
 from giftlens.jobs.ledger import read_ledger
-from giftlens.operators.history import donor_order
+from giftlens.operators.history import donor_order, whole_donors
 from giftlens.operators.imputation import holdout_flag
 from giftlens.operators.ledger import donor_days
+from giftlens.operators.lookup import attach_lookup
 from giftlens.plans.forecasts import GAP_INPUTS, YEAR_INPUTS, GiftForecast, gifts_so_far, given_in_year, known_before_year
 from giftlens.plans.materialize import materialize
 from giftlens.sources.storage import work_dir, write_version
@@ -89,24 +90,25 @@ def likely_campaigns(days: DataFrame, choices: int = CHOICES) -> DataFrame:
 
     A campaign is scored by its share of the donor's own days, mixed with how often donors go on to it from the
     donor's latest campaign and, to break ties, how popular it is. The best of each of these three
-    lists are the candidates, so no donor is paired with all campaigns.
+    lists are the candidates, so no donor is paired with all campaigns. ``days`` is best a stored table, as it is counted first.
     """
-    campaign = F.col("campaign_clean")
+    campaign, donor = F.col("campaign_clean"), Window.partitionBy("donor_id")
     top = lambda part: F.row_number().over(Window.partitionBy(part).orderBy(F.desc("n"), "next"))
+    days = whole_donors(days, days.count())
     moves = days.select(campaign.alias("latest"), F.lead(campaign).over(donor_order()).alias("next")).where("next IS NOT NULL")
     after = moves.groupBy("latest", "next").agg(F.count(F.lit(1)).alias("n"))
     after = after.withColumns({"share": F.col("n") / F.sum("n").over(Window.partitionBy("latest")), "place": top("latest")}).where(F.col("place") <= choices)
     popular = days.groupBy(campaign.alias("next")).agg(F.count(F.lit(1)).alias("n")).orderBy(F.desc("n"), "next").limit(choices)
-    own = days.groupBy("donor_id", campaign.alias("next")).agg(F.count(F.lit(1)).alias("n"))
-    donors = days.groupBy("donor_id").agg(F.max_by(campaign, "donation_date").alias("latest"), F.count(F.lit(1)).alias("days"))
-    scored = own.join(donors.select("donor_id", "days"), "donor_id").select(
-        "donor_id", "next", (F.col("n") / (F.col("days") + OWN_WEIGHT)).alias("score"))
-    moved = donors.join(after.select("latest", "next", "share"), "latest").select(
+    own = days.groupBy("donor_id", campaign.alias("next")).agg(F.count(F.lit(1)).alias("n"), F.max("donation_date").alias("last"))
+    own = own.withColumns({"days": F.sum("n").over(donor), "latest": F.max_by("next", "last").over(donor)})
+    donors = own.where("next = latest").select("donor_id", "latest", "days")
+    scored = own.select("donor_id", "next", (F.col("n") / (F.col("days") + OWN_WEIGHT)).alias("score"))
+    moved = attach_lookup(donors, after.select("latest", "next", "share"), "latest", "inner").select(
         "donor_id", "next", (F.col("share") * OWN_WEIGHT / (F.col("days") + OWN_WEIGHT)).alias("score"))
     few = popular.agg(F.collect_list(F.struct("next", (F.col("n") * 1e-12).alias("score")))).scalar()
     common = donors.select("donor_id", F.explode(few).alias("_c")).select("donor_id", "_c.next", "_c.score")
     total = scored.unionByName(moved).unionByName(common).groupBy("donor_id", "next").agg(F.sum("score").alias("score"))
-    best = total.withColumn("place", F.row_number().over(Window.partitionBy("donor_id").orderBy(F.desc("score"), "next"))).where(F.col("place") <= choices)
+    best = total.withColumn("place", F.row_number().over(donor.orderBy(F.desc("score"), "next"))).where(F.col("place") <= choices)
     lists = best.groupBy("donor_id").agg(F.array_sort(F.collect_list(F.struct("place", "next"))).alias("_best"))
     return lists.select("donor_id", F.col("_best.next").alias("campaigns"))
 

@@ -175,5 +175,11 @@ def test_tasks_of_snapshots_never_grow_with_the_ledger(spark, sf001, monkeypatch
     assert statements.month_snapshots(ledger).rdd.getNumPartitions() == -(-ledger.count() // 1000)
 
 
+def test_tasks_of_choices_never_grow_with_the_days(spark, sf001, monkeypatch):
+    monkeypatch.setattr(history, "ROWS_PER_TASK", 1000)
+    days = features.donor_days(read_ledger(spark, sf001), carry=("campaign",)).select("donor_id", "donation_date", F.col("campaign").alias("campaign_clean")).dropna().cache()
+    assert forecasts.likely_campaigns(days).rdd.getNumPartitions() >= days.count() // 1000
+
+
 def test_training_rows_are_never_gathered_before_they_are_dealt_out():
     assert training_partitions(120_000) == 3 and training_partitions(10**9) == 200
