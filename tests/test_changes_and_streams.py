@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from giftlens.operators.changes import merge_background
-from giftlens.sources.schemas import DONOR_UPDATES_SCHEMA, DONORS_SCHEMA
+from giftlens.sources.schemas import DONATIONS_SCHEMA, DONOR_UPDATES_SCHEMA, DONORS_SCHEMA
 from giftlens.jobs.ledger import read_ledger
 from giftlens.jobs.workbooks import read_workbooks
 from giftlens.operators.ledger import donor_days
@@ -135,3 +135,18 @@ def test_sinks_skip_replayed_batches(spark, scratch):
     table.upsert(2, spark.range(1).select("id", F.lit(9).cast("long").alias("n")))
     table.compact()
     assert sorted(map(tuple, table.changes().collect())) == [(0, 9, 2), (1, 1, 0)]
+
+
+def test_refresh_stores_only_what_can_change(spark, scratch):
+    # One made-up donor with a gift on each of 30 days, and a late line for the 20th.
+    gift = lambda i, day, at: (i, 1, None, f"110/01/{day:02d}", 50.0 + i, "a", "b", None, at)
+    start = dt.datetime(2021, 1, 1)
+    lines = [gift(i, i, start + dt.timedelta(days=i)) for i in range(1, 31)] + [gift(31, 20, start + dt.timedelta(days=90))]
+    ledger = spark.createDataFrame(lines, DONATIONS_SCHEMA)
+    for part in (ledger.where("row_id <= 30"), ledger.where("row_id = 31")):
+        part.coalesce(1).write.mode("append").parquet(f"{scratch}/source")
+        stream = FeatureRefreshStream(spark, f"{scratch}/source", f"{scratch}/table", f"{scratch}/checkpoint")
+        stream.start().awaitTermination()
+    assert {r["_batch"]: r["count"] for r in stream.history.changes().groupBy("_batch").count().collect()} == {0: 30, 1: 12}
+    fixed = [c for c in REFRESH_COLUMNS if not c.endswith("_looe")]
+    assert stream.result().select(*fixed).exceptAll(donation_features(ledger).select(*fixed)).isEmpty() and stream.result().count() == 30
